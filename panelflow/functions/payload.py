@@ -10,10 +10,7 @@ from __future__ import annotations
 
 import json
 
-import sys
-
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,6 +74,3 @@ def inspect_payload(texts: pd.Series) -> pd.DataFrame:
         keys.append(k)
     return pd.DataFrame({"payload_class": classes, "keys": keys})
 
-
-# Ship this helper with the task, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
