@@ -77,6 +77,10 @@ def schema_drift_keys(spark, tables_dir) -> DataFrame:
     return topic.schema_drift_keys(_messages(spark, tables_dir))
 
 
+def stream_late_drop_count(spark, tables_dir) -> DataFrame:
+    return topic.late_drop_counts(_messages(spark, tables_dir), _checkpoints(spark, tables_dir))
+
+
 def _keyed_events(spark, tables_dir):
     """Stored and topic events with a full event key, tagged by source."""
     log = event_log(spark, tables_dir).select(*EVENT_FIELDS).withColumn("source", F.lit("log"))
