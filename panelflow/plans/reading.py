@@ -227,3 +227,35 @@ def approx_heavy_episodes(spark, tables_dir, share: float = 0.005) -> DataFrame:
 def event_rows(spark, tables_dir) -> DataFrame:
     """The stored event table as it is (all 18 fields)."""
     return event_log(spark, tables_dir).select(*EVENT_FIELDS)
+
+
+# Reference SQL (DuckDB, tables registered as views by name) for some of the jobs above.
+SINK_DUPLICATE_ROWS_SQL = """
+SELECT user_id, signup_date, last_date, session_id, "timestamp", event_type, referrer, device_type, app_version,
+       country, webtoon_id, episode_id, episode_index_in_session, scroll_ratio, duration, dropoff_position,
+       is_returning_episode, thumbnail_clicked, count(*) AS copies
+FROM event_log GROUP BY ALL HAVING count(*) > 1
+"""
+
+HOURLY_EVENT_VOLUME_SQL = """
+WITH e AS (
+  SELECT *, CASE WHEN regexp_full_match("timestamp", '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,6})?')
+                 THEN try_strptime("timestamp", ['%Y-%m-%dT%H:%M:%S.%f', '%Y-%m-%dT%H:%M:%S']) END AS ts
+  FROM event_log)
+SELECT date_trunc('hour', ts) AS window_start, event_type, count(*) AS events, count(DISTINCT user_id) AS users
+FROM e GROUP BY 1, 2
+"""
+
+SPLIT_COMPOSE_KEYS_SQL = """
+WITH k AS (SELECT DISTINCT user_id, webtoon_id, episode_id FROM event_log
+           WHERE user_id IS NOT NULL AND webtoon_id IS NOT NULL AND episode_id IS NOT NULL),
+n AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(user_id, 'user_(0|[1-9][0-9]*)') THEN try_cast(substr(user_id, 6) AS BIGINT) END AS user_no,
+    CASE WHEN regexp_full_match(webtoon_id, 'webtoon_(0|[1-9][0-9]*)') THEN try_cast(substr(webtoon_id, 9) AS BIGINT) END AS title_no,
+    CASE WHEN starts_with(episode_id, webtoon_id || '_ep_')
+              AND regexp_full_match(substr(episode_id, length(webtoon_id) + 5), '0|[1-9][0-9]*')
+         THEN try_cast(substr(episode_id, length(webtoon_id) + 5) AS BIGINT) END AS episode_no
+  FROM k)
+SELECT *, user_no IS NOT NULL AND title_no IS NOT NULL AND episode_no IS NOT NULL AS well_formed FROM n
+"""

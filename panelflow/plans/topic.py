@@ -133,3 +133,48 @@ def incremental_daily_title_stats(spark, tables_dir) -> DataFrame:
 
     ev = _keyed_events(spark, tables_dir)
     return daily_title_counts(dedupe_first_seen(ev))
+
+
+# Reference SQL (DuckDB, tables registered as views by name) for some of the jobs above.
+DELIVERY_COUNTS_SQL = """
+SELECT topic, "partition",
+       count(*) FILTER (WHERE error IS NULL) AS delivered,
+       count(*) FILTER (WHERE error IS NOT NULL) AS failed,
+       min("offset") FILTER (WHERE error IS NULL) AS min_offset,
+       max("offset") FILTER (WHERE error IS NULL) AS max_offset
+FROM delivery_receipts GROUP BY topic, "partition"
+"""
+
+DELIVERY_FAILURE_SUMMARY_SQL = """
+SELECT date_trunc('hour', acked_at) AS hour, error, count(*) AS failures
+FROM delivery_receipts WHERE error IS NOT NULL GROUP BY 1, 2
+"""
+
+RECEIPT_RECONCILIATION_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset" FROM messages),
+a AS (SELECT DISTINCT topic, "partition", "offset" FROM delivery_receipts
+      WHERE error IS NULL AND "partition" IS NOT NULL AND "offset" IS NOT NULL),
+j AS (SELECT coalesce(r.topic, a.topic) AS topic, coalesce(r."partition", a."partition") AS "partition",
+             r."offset" IS NOT NULL AS rec, a."offset" IS NOT NULL AS ack
+      FROM r FULL OUTER JOIN a USING (topic, "partition", "offset"))
+SELECT topic, "partition", count(*) FILTER (WHERE rec) AS records, count(*) FILTER (WHERE ack) AS acknowledged,
+       count(*) FILTER (WHERE rec AND NOT ack) AS records_without_receipt,
+       count(*) FILTER (WHERE ack AND NOT rec) AS receipts_without_record
+FROM j GROUP BY 1, 2
+"""
+
+RESTART_PENDING_MESSAGES_SQL = """
+WITH resume AS (SELECT topic, "partition", coalesce(max(end_offset) FILTER (WHERE committed), 0) AS resume_offset
+                FROM checkpoint_offsets GROUP BY 1, 2),
+r AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM messages)
+SELECT r.topic, r."partition", r."offset", r."timestamp", coalesce(resume.resume_offset, 0) AS resume_offset
+FROM r LEFT JOIN resume USING (topic, "partition")
+WHERE r."offset" >= coalesce(resume.resume_offset, 0)
+"""
+
+OFFSET_GAP_REPORT_SQL = """
+WITH o AS (SELECT DISTINCT topic, "partition", "offset" FROM messages),
+l AS (SELECT *, lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev FROM o)
+SELECT topic, "partition", prev + 1 AS gap_start, "offset" - 1 AS gap_end, "offset" - prev - 1 AS missing
+FROM l WHERE "offset" - prev > 1
+"""
