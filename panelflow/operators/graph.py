@@ -52,13 +52,30 @@ def title_transitions(reads: DataFrame) -> DataFrame:
     )
 
 
+def _pagerank_local(nodes: list[str], src, dst, p, dangling, damping: float, tolerance: float,
+                    max_iterations: int) -> np.ndarray:
+    n = len(nodes)
+    score = np.full(n, 1.0 / n)
+    for _ in range(max_iterations):
+        flow = np.bincount(dst, weights=score[src] * p, minlength=n)
+        fresh = (1 - damping) / n + damping * (flow + score[dangling].sum() / n)
+        moved = np.abs(fresh - score).max()
+        score = fresh
+        if moved <= tolerance:
+            break
+    return score
+
+
 def title_transition_rank(reads: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
-                          max_iterations: int = 1000, unroll: int = 10) -> DataFrame:
+                          max_iterations: int = 1000, unroll: int = 10, local_edge_limit: int = 2_000_000):
     """PageRank over the title transition graph (self-loops left out).
 
-    Dangling titles spread their score evenly.  Iterations run ``unroll`` at a
-    time between checkpoints, and stop once no score moves more than
-    ``tolerance``.  The per-iteration window spans the title catalogue only.
+    Dangling titles spread their score evenly.  The graph is aggregated from
+    the reads by Spark; it has one node per title of the catalogue.  When its
+    edge count is within ``local_edge_limit`` (checked first), the power
+    iteration runs on that aggregated edge list in the driver; otherwise it
+    runs distributed, ``unroll`` iterations between checkpoints.  Iteration
+    stops once no score moves more than ``tolerance``.
     """
     spark = reads.sparkSession
     ensure_checkpoint_dir(spark)
@@ -71,27 +88,40 @@ def title_transition_rank(reads: DataFrame, damping: float = 0.85, tolerance: fl
         F.col("from_title").alias("src"), F.col("to_title").alias("dst"),
         (F.col("transitions") / F.col("out_w")).alias("p"),
     ).checkpoint()
-    nodes = nodes.join(out.select(F.col("from_title").alias("node"), F.lit(False).alias("dangling")), "node", "left")
-    nodes = nodes.select("node", F.coalesce("dangling", F.lit(True)).alias("dangling")).checkpoint()
-    ranks = nodes.select("node", "dangling", F.lit(1.0 / n).alias("score"))
+    if links.count() <= local_edge_limit:
+        names = sorted(r.node for r in nodes.collect())
+        pos = {t: i for i, t in enumerate(names)}
+        rows = links.collect()
+        src = np.array([pos[r.src] for r in rows], dtype=np.int64)
+        dst = np.array([pos[r.dst] for r in rows], dtype=np.int64)
+        p = np.array([r.p for r in rows], dtype=np.float64)
+        dangling = np.ones(n, dtype=bool)
+        dangling[src] = False
+        score = _pagerank_local(names, src, dst, p, dangling, damping, tolerance, max_iterations)
+        return spark.createDataFrame(list(zip(names, score.tolist())), "webtoon_id string, score double")
+    ranks = nodes.select("node", F.lit(1.0 / n).alias("score"))
     everything = Window.partitionBy()
 
     def step(r: DataFrame) -> DataFrame:
-        contrib = links.join(r.select(F.col("node").alias("src"), "score"), "src").groupBy("dst").agg(
-            F.sum(F.col("score") * F.col("p")).alias("c")
+        # r is referenced once, so the unrolled plan grows linearly.
+        sent = r.join(links, r["node"] == links["src"], "left").select(
+            "dst", (F.col("score") * F.col("p")).alias("c"), F.when(F.col("dst").isNull(), F.col("score")).alias("dm")
+        )
+        per_dst = sent.groupBy("dst").agg(F.sum("c").alias("c"), F.sum("dm").alias("dm")).select(
+            "dst", "c", F.sum("dm").over(everything).alias("dm")
+        )
+        j = nodes.join(per_dst, nodes["node"] == per_dst["dst"], "left").select(
+            "node", "c", F.max("dm").over(everything).alias("dm")
         )
-        dm = F.sum(F.when(F.col("dangling"), F.col("score")).otherwise(0.0)).over(everything)
-        base = r.select("node", "dangling", dm.alias("dm"))
-        j = base.join(contrib, base["node"] == contrib["dst"], "left")
-        score = (1 - damping) / n + damping * (F.coalesce("c", F.lit(0.0)) + F.col("dm") / n)
-        return j.select("node", "dangling", score.alias("score"))
+        score = (1 - damping) / n + damping * (F.coalesce("c", F.lit(0.0)) + F.coalesce("dm", F.lit(0.0)) / n)
+        return j.select("node", score.alias("score"))
 
     for _ in range(0, max_iterations, unroll):
         prev = ranks
-        for _ in range(unroll):
-            prev, ranks = ranks, step(ranks)
-        ranks = ranks.checkpoint()
+        for _ in range(unroll - 1):
+            prev = step(prev)
         prev = prev.checkpoint()
+        ranks = step(prev).checkpoint()
         moved = ranks.join(prev.select("node", F.col("score").alias("old")), "node").agg(
             F.max(F.abs(F.col("score") - F.col("old")))
         ).collect()[0][0]

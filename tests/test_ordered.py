@@ -105,3 +105,19 @@ def test_nearest_rank_percentiles_are_exact(spark):
         xs = sorted(v for k, v in vals if k == g)
         want = tuple(xs[max(int(np.ceil(p * len(xs))), 1) - 1] for p in (0.5, 0.99))
         assert got[g] == want
+
+
+def test_pagerank_local_and_distributed_agree(spark):
+    from panelflow.operators.graph import title_transition_rank
+
+    rnd = random.Random(4)
+    rows = []
+    for s in range(120):
+        for i in range(rnd.randint(1, 4)):
+            rows.append(("u", f"s{s}", i + 1, f"t{rnd.choice([1, 1, 2, 3, 4, 5, 6])}"))
+    rows.append(("u", "lone", 1, "t9"))
+    reads = spark.createDataFrame(rows, "user_id string, session_id string, episode_index_in_session int, webtoon_id string")
+    local = {r.webtoon_id: r.score for r in title_transition_rank(reads).collect()}
+    spread = {r.webtoon_id: r.score for r in title_transition_rank(reads, local_edge_limit=0, unroll=25).collect()}
+    assert set(local) == set(spread) and abs(sum(local.values()) - 1) < 1e-9
+    assert all(abs(local[t] - spread[t]) < 1e-8 for t in local)
