@@ -323,3 +323,24 @@ def concurrent_readers_peak(reads: DataFrame, bucket_seconds: int = 60) -> DataF
     return per_hour.join(touched, "hour", "left_semi").select(
         "hour", F.col("peak_reads").cast("bigint").alias("peak_reads")
     )
+
+
+def read_stage_funnel(reads: DataFrame, by: str = "device_type") -> DataFrame:
+    """How many reads reach each stage, per group: entered, scrolled, closed, completed.
+
+    Lost events leave reads without a stage; the shares show where the
+    producer or the pipeline loses them, and how often readers finish.
+    """
+    g = reads.groupBy(by).agg(
+        F.count(F.lit(1)).alias("reads"),
+        F.count("enter_ts").alias("entered"),
+        F.count("scroll_ts").alias("scrolled"),
+        F.count("end_ts").alias("closed"),
+        F.count_if(F.col("outcome") == "complete").alias("completed"),
+    )
+    return g.select(
+        by, "reads", "entered", "scrolled", "closed", "completed",
+        ratio(F.col("scrolled"), F.col("reads")).alias("scroll_share"),
+        ratio(F.col("closed"), F.col("reads")).alias("close_share"),
+        ratio(F.col("completed"), F.col("closed")).alias("completion_rate"),
+    )

@@ -259,3 +259,46 @@ n AS (
   FROM k)
 SELECT *, user_no IS NOT NULL AND title_no IS NOT NULL AND episode_no IS NOT NULL AS well_formed FROM n
 """
+
+COLLAPSE_READS_SQL = """
+WITH u AS (
+  SELECT DISTINCT * FROM event_log
+  WHERE user_id IS NOT NULL AND session_id IS NOT NULL
+    AND regexp_full_match("timestamp", '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,6})?')
+    AND try_strptime("timestamp", ['%Y-%m-%dT%H:%M:%S.%f', '%Y-%m-%dT%H:%M:%S']) IS NOT NULL),
+e AS (
+  SELECT *, try_strptime("timestamp", ['%Y-%m-%dT%H:%M:%S.%f', '%Y-%m-%dT%H:%M:%S']) AS ts FROM u
+  WHERE event_type IN ('enter', 'scroll', 'complete', 'exit') AND episode_index_in_session IS NOT NULL),
+o AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id, session_id, episode_index_in_session, event_type IN ('complete', 'exit')
+             ORDER BY ts, scroll_ratio NULLS LAST, duration NULLS LAST, webtoon_id NULLS LAST, episode_id NULLS LAST,
+                      event_type, dropoff_position NULLS LAST) AS rc,
+            row_number() OVER (PARTITION BY user_id, session_id, episode_index_in_session, event_type
+             ORDER BY ts, scroll_ratio NULLS LAST, duration NULLS LAST, webtoon_id NULLS LAST, episode_id NULLS LAST,
+                      dropoff_position NULLS LAST) AS rs,
+            row_number() OVER (PARTITION BY user_id, session_id, episode_index_in_session
+             ORDER BY ts, scroll_ratio NULLS LAST, duration NULLS LAST, webtoon_id NULLS LAST, episode_id NULLS LAST,
+                      event_type, dropoff_position NULLS LAST) AS rf
+  FROM e)
+SELECT user_id, session_id, episode_index_in_session,
+       max(webtoon_id) FILTER (WHERE rf = 1) AS webtoon_id,
+       max(episode_id) FILTER (WHERE rf = 1) AS episode_id,
+       min(ts) FILTER (WHERE event_type = 'enter') AS enter_ts,
+       min(ts) FILTER (WHERE event_type = 'scroll') AS scroll_ts,
+       max(ts) FILTER (WHERE event_type IN ('complete', 'exit') AND rc = 1) AS end_ts,
+       max(event_type) FILTER (WHERE event_type IN ('complete', 'exit') AND rc = 1) AS outcome,
+       CASE WHEN count(*) FILTER (WHERE event_type IN ('complete', 'exit')) > 0
+            THEN max(scroll_ratio) FILTER (WHERE event_type IN ('complete', 'exit') AND rc = 1)
+            ELSE max(scroll_ratio) FILTER (WHERE event_type = 'scroll' AND rs = 1) END AS scroll_ratio,
+       CASE WHEN count(*) FILTER (WHERE event_type IN ('complete', 'exit')) > 0
+            THEN max(duration) FILTER (WHERE event_type IN ('complete', 'exit') AND rc = 1)
+            ELSE max(duration) FILTER (WHERE event_type = 'scroll' AND rs = 1) END AS duration,
+       CASE WHEN count(*) FILTER (WHERE event_type IN ('complete', 'exit')) > 0
+            THEN max(dropoff_position) FILTER (WHERE event_type IN ('complete', 'exit') AND rc = 1)
+            ELSE max(dropoff_position) FILTER (WHERE event_type = 'scroll' AND rs = 1) END AS dropoff_position
+FROM o GROUP BY 1, 2, 3
+"""
+
+
+def read_stage_funnel(spark, tables_dir) -> DataFrame:
+    return metrics.read_stage_funnel(attributed_reads(spark, tables_dir))

@@ -19,6 +19,7 @@ CASES = [
     ("sink_duplicate_rows", reading.sink_duplicate_rows, reading.SINK_DUPLICATE_ROWS_SQL),
     ("hourly_event_volume", reading.hourly_event_volume, reading.HOURLY_EVENT_VOLUME_SQL),
     ("split_compose_keys", reading.split_compose_keys, reading.SPLIT_COMPOSE_KEYS_SQL),
+    ("collapse_reads", reading.collapse_reads, reading.COLLAPSE_READS_SQL),
 ]
 
 
