@@ -302,3 +302,16 @@ FROM o GROUP BY 1, 2, 3
 
 def read_stage_funnel(spark, tables_dir) -> DataFrame:
     return metrics.read_stage_funnel(attributed_reads(spark, tables_dir))
+
+SESSION_ATTRIBUTES_SQL = """
+WITH u AS (
+  SELECT *, try_strptime("timestamp", ['%Y-%m-%dT%H:%M:%S.%f', '%Y-%m-%dT%H:%M:%S']) AS ts FROM event_log
+  WHERE user_id IS NOT NULL AND session_id IS NOT NULL
+    AND regexp_full_match("timestamp", '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,6})?'))
+SELECT session_id,
+       arg_min(referrer, (ts, referrer)) FILTER (WHERE referrer IS NOT NULL) AS referrer,
+       arg_min(device_type, (ts, device_type)) FILTER (WHERE device_type IS NOT NULL) AS device_type,
+       arg_min(app_version, (ts, app_version)) FILTER (WHERE app_version IS NOT NULL) AS app_version,
+       arg_min(country, (ts, country)) FILTER (WHERE country IS NOT NULL) AS country
+FROM u WHERE ts IS NOT NULL GROUP BY session_id
+"""

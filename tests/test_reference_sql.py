@@ -20,6 +20,7 @@ CASES = [
     ("hourly_event_volume", reading.hourly_event_volume, reading.HOURLY_EVENT_VOLUME_SQL),
     ("split_compose_keys", reading.split_compose_keys, reading.SPLIT_COMPOSE_KEYS_SQL),
     ("collapse_reads", reading.collapse_reads, reading.COLLAPSE_READS_SQL),
+    ("session_attributes", reading.session_attributes, reading.SESSION_ATTRIBUTES_SQL),
 ]
 
 
