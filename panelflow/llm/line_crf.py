@@ -28,7 +28,7 @@ def _byte_classes() -> np.ndarray:
 
 
 BYTE_CLASS = _byte_classes()
-OWN = CLASSES + 4
+OWN = CLASSES + 5
 FEATURES = 3 * OWN + 3
 
 
@@ -42,12 +42,12 @@ def line_features(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np
     kind = BYTE_CLASS[data]
     counts = np.stack([np.add.reduceat(kind == c, starts, dtype=np.int32) for c in range(CLASSES)], axis=1).astype(float)
     counts[:, 3] -= 1
-    lead = np.zeros(len(data), dtype=bool)
-    lead[1:] = (kind[1:] != 3) & (kind[:-1] == 3)
-    lead[starts] = kind[starts] != 3
-    words = np.add.reduceat(lead, starts, dtype=np.int32)
+    split = [line.split() for t in texts for line in t.split(b"\n")]
+    words = np.fromiter(map(len, split), dtype=np.int64, count=len(split))
+    distinct = np.fromiter((len(set(ws)) for ws in split), dtype=np.int64, count=len(split))
     last = np.where(size > 0, kind[np.maximum(ends - 1, 0)], 3)
-    own = np.column_stack([counts / np.maximum(size, 1)[:, None], np.log1p(size) / 5, np.log1p(words) / 4, last == 4, size == 0])
+    own = np.column_stack([counts / np.maximum(size, 1)[:, None], np.log1p(size) / 5, np.log1p(words) / 4, last == 4, size == 0,
+                           distinct / np.maximum(words, 1)])
     lines = np.fromiter((t.count(b"\n") + 1 for t in texts), dtype=np.int64, count=len(texts))
     first = np.zeros(len(size), dtype=bool)
     first[np.cumsum(lines)[:-1]] = True

@@ -1,6 +1,7 @@
 """Toxicity classifier that is trained not to react to which group a text mentions.
 
-Logistic regression on the presence of telling words.  Each training text is
+Logistic regression on the presence of telling words and word beginnings, which
+catch the inflected forms of an insult.  Each training text is
 paired with copies in which identity terms are swapped for others of their kind,
 and a change of the score between them is penalised.  The model then learns from
 the insult and not from the group named beside it.
@@ -37,9 +38,19 @@ class ToxicityModel:
     bias: float
 
 
+#: Lengths in bytes of the word beginnings that are terms of their own.
+BEGINNINGS = (4, 5, 6)
+
+
+def terms(text: bytes | None) -> set[bytes]:
+    """The distinct words of a text, lower-cased in A-Z, and their beginnings, marked by a star."""
+    words = set((text or b"").translate(ALNUM_BYTES).split())
+    return words.union(*({w[:n] + b"*" for w in words if len(w) > n} for n in BEGINNINGS))
+
+
 def present(text: bytes | None, index: dict[bytes, int]) -> list[int]:
-    """Sorted positions of the indexed words that a text has."""
-    return sorted(index[w] for w in index.keys() & set((text or b"").translate(ALNUM_BYTES).split()))
+    """Sorted positions of the indexed terms that a text has."""
+    return sorted(index[w] for w in index.keys() & terms(text))
 
 
 def swaps(groups: tuple[tuple[str, ...], ...], index: dict[bytes, int]) -> list[np.ndarray]:
@@ -55,7 +66,7 @@ def swaps(groups: tuple[tuple[str, ...], ...], index: dict[bytes, int]) -> list[
     return out
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, orders: list[np.ndarray], pairing: float, ridge: float = 1.0,
+def fit_logistic(x: np.ndarray, y: np.ndarray, orders: list[np.ndarray], pairing: float, ridge: float = 0.3,
                  steps: int = 30) -> np.ndarray:
     """Newton's method for log loss + ridge + ``pairing`` * mean squared score change under the swaps."""
     x1 = np.hstack([x, np.ones((len(x), 1))])
@@ -78,7 +89,7 @@ def learn_toxicity(labelled: DataFrame, features: int = 400, pairing: float = 10
                    identity_terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS) -> ToxicityModel:
     """Fit on ``labelled`` (doc_id, text, label 0/1), a sample of bounded size.
 
-    The ``features`` words most associated with the label are used, and always
+    The ``features`` terms most associated with the label are used, and always
     the identity terms.  Without both labels the model scores every text by the
     share of label 1, or 0.5 without rows.
     """
@@ -87,7 +98,7 @@ def learn_toxicity(labelled: DataFrame, features: int = 400, pairing: float = 10
     try:
         def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for pdf in batches:
-                words = [list(set(t.translate(ALNUM_BYTES).split())) for t in pdf["text"]]
+                words = [list(terms(t)) for t in pdf["text"]]
                 yield pd.DataFrame({"label": pdf["label"].to_numpy(), "words": words})
 
         total = rows.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("t")).first()
