@@ -18,10 +18,10 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     split the node with the most edges.  Edges with a null end are left out.
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    low, high = F.least("u", "v"), F.greatest("u", "v")
-    pairs = edges.select(F.col(left).alias("u"), F.col(right).alias("v")).where("u is not null and v is not null")
+    ends = edges.select(F.col(left).alias("a"), F.col(right).alias("b")).where("a is not null and b is not null")
+    pairs = ends.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct().checkpoint()
     loops = pairs.where("u = v").select(F.col("u").alias("node"), F.col("u").alias("component"))
-    links = pairs.where("u <> v").select(high.alias("u"), low.alias("v")).distinct().checkpoint()
+    links = pairs.where("u <> v")
     state = None
     while True:
         both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
