@@ -68,10 +68,11 @@ class Vocabulary:
         return float(self.total - self.counts.sum() + self.distinct - len(self.words) + 1)
 
 
-def frequent_words(counts: DataFrame, size: int) -> Vocabulary:
+def frequent_words(counts: DataFrame, share: float) -> Vocabulary:
+    """The words that make up at least ``share`` of all tokens; there can't be more than 1 / ``share`` of them."""
     totals = counts.agg(F.sum("c"), F.count(F.lit(1))).first()
-    top = counts.orderBy(F.desc("c"), "word").limit(size).collect()
-    return Vocabulary([bytes(r.word) for r in top], np.array([r.c for r in top], dtype=np.int64), totals[0] or 0, totals[1])
+    top = counts.where(F.col("c") >= share * (totals[0] or 0)).toPandas().sort_values(["c", "word"], ascending=[False, True])
+    return Vocabulary([bytes(w) for w in top["word"]], top["c"].to_numpy(dtype=np.int64), totals[0] or 0, totals[1])
 
 
 @dataclass
@@ -180,12 +181,13 @@ def reestimate(texts: DataFrame, vocabulary, model: HiddenMarkovModel, smoothing
     return HiddenMarkovModel(start / start.sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=1, keepdims=True))
 
 
-def score_texts(documents: DataFrame, training: DataFrame, states: int = 8, frequent: int = 65_536,
+def score_texts(documents: DataFrame, training: DataFrame, states: int = 8, frequent: float = 2e-6,
                 first_texts: int = 2_000, first_steps: int = 10) -> DataFrame:
     """Log10 probability of every text of ``documents`` under a model of ``training``.
 
     ``training`` and ``documents`` have (doc_id, text).  All training texts are
-    counted.  The states start from ``first_steps`` Baum-Welch steps on about
+    counted.  Words with at least the share ``frequent`` of the tokens are symbols
+    of their own.  The states start from ``first_steps`` Baum-Welch steps on about
     ``first_texts`` texts; then one step over the whole corpus fits them.
 
     Columns: doc_id, n_tokens (words and one end), n_known (tokens seen in

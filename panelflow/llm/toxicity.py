@@ -36,21 +36,26 @@ class ToxicityModel:
     words: list[bytes]
     weights: np.ndarray
     bias: float
+    identity: frozenset[bytes]
 
 
 #: Lengths in bytes of the word beginnings that are terms of their own.
 BEGINNINGS = (4, 5, 6)
 
 
-def terms(text: bytes | None) -> set[bytes]:
-    """The distinct words of a text, lower-cased in A-Z, and their beginnings, marked by a star."""
+def terms(text: bytes | None, identity: frozenset[bytes]) -> set[bytes]:
+    """The distinct words of a text, lower-cased in A-Z, and their beginnings, marked by a star.
+
+    Identity terms have no beginnings, which would give them away after a swap.
+    """
     words = set((text or b"").translate(ALNUM_BYTES).split())
-    return words.union(*({w[:n] + b"*" for w in words if len(w) > n} for n in BEGINNINGS))
+    others = words - identity
+    return words.union(*({w[:n] + b"*" for w in others if len(w) > n} for n in BEGINNINGS))
 
 
-def present(text: bytes | None, index: dict[bytes, int]) -> list[int]:
+def present(text: bytes | None, index: dict[bytes, int], identity: frozenset[bytes]) -> list[int]:
     """Sorted positions of the indexed terms that a text has."""
-    return sorted(index[w] for w in index.keys() & terms(text))
+    return sorted(index[w] for w in index.keys() & terms(text, identity))
 
 
 def swaps(groups: tuple[tuple[str, ...], ...], index: dict[bytes, int]) -> list[np.ndarray]:
@@ -95,10 +100,12 @@ def learn_toxicity(labelled: DataFrame, features: int = 400, pairing: float = 10
     """
     rows = labelled.where("text is not null and label is not null").selectExpr("doc_id", "cast(text as binary) as text", "label")
     rows = rows.repartition("doc_id").persist()
+    fixed = [t.encode() for g in identity_terms for t in g]
+    identity = frozenset(fixed)
     try:
         def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for pdf in batches:
-                words = [list(terms(t)) for t in pdf["text"]]
+                words = [list(terms(t, identity)) for t in pdf["text"]]
                 yield pd.DataFrame({"label": pdf["label"].to_numpy(), "words": words})
 
         total = rows.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("t")).first()
@@ -109,22 +116,21 @@ def learn_toxicity(labelled: DataFrame, features: int = 400, pairing: float = 10
         excess = F.col("t") - F.col("n") * (toxic / max(n, 1))
         chi = excess * excess / ((F.col("n") + 0.5) * (n - F.col("n") + 0.5))
         told = [bytes(r.word) for r in seen.where("n >= 3").orderBy(chi.desc(), "word").limit(features).collect()]
-        fixed = [t.encode() for g in identity_terms for t in g]
-        words = fixed + [w for w in told if w not in set(fixed)]
+        words = fixed + [w for w in told if w not in identity]
         index = {w: i for i, w in enumerate(words)}
         orders = swaps(identity_terms, index)
 
         def fit(pdf: pd.DataFrame) -> np.ndarray:
             x = np.zeros((len(pdf), len(index)))
             for i, text in enumerate(pdf["text"]):
-                x[i, present(text, index)] = 1
+                x[i, present(text, index, identity)] = 1
             return fit_logistic(x, pdf["label"].to_numpy(), orders, pairing)
 
         if 0 < toxic < n:
             w = averaged_fit(rows, fit, rows_per_share)
-            return ToxicityModel(words, w[:-1], float(w[-1]))
+            return ToxicityModel(words, w[:-1], float(w[-1]), identity)
         rate = (toxic + 1) / (n + 2)
-        return ToxicityModel([], np.zeros(0), float(np.log(rate / (1 - rate))))
+        return ToxicityModel([], np.zeros(0), float(np.log(rate / (1 - rate))), identity)
     finally:
         rows.unpersist()
 
@@ -142,7 +148,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
         index = {w: i for i, w in enumerate(m.words)}
         for batch in batches:
             for pdf in slices(batch, "text"):
-                logit = np.array([m.weights[present(t, index)].sum() + m.bias for t in pdf["text"]])
+                logit = np.array([m.weights[present(t, index, m.identity)].sum() + m.bias for t in pdf["text"]])
                 score = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
                 yield pd.DataFrame({"doc_id": pdf["doc_id"].to_numpy(), "score": score, "predicted": (score >= threshold).astype(np.int32)})
 

@@ -66,7 +66,7 @@ def test_text_scores_against_a_plain_count(spark):
     texts = [prose(i, 80) for i in range(12)] + [t for t in ODD_TEXTS] + ["Known KNOWN known É é"]
     docs = documents(spark, texts + texts[:2])
     training = docs.where("doc_id % 3 > 0")
-    rows = hidden_markov.score_texts(docs, training, states=2, frequent=20, first_texts=5, first_steps=3).collect()
+    rows = hidden_markov.score_texts(docs, training, states=2, frequent=0.01, first_texts=5, first_steps=3).collect()
     split = lambda t: ["".join(c.lower() if c < "\x80" else c for c in w) for w in (t or "").replace("\x0b", " ").split(" ") for w in w.split()] + [None]
     counts = Counter(w for i, t in enumerate(texts + texts[:2]) if i % 3 for w in split(t))
     n, v = sum(counts.values()), len(counts)
@@ -81,7 +81,7 @@ def test_text_scores_against_a_plain_count(spark):
 def test_word_model_is_a_distribution(spark):
     docs = documents(spark, ["a b c a b", "a a d e", "b c f"])
     probes = documents(spark, ["a", "b", "c", "d", "e", "f", "unseen", ""])
-    rows = hidden_markov.score_texts(probes, docs, states=2, frequent=3, first_texts=5, first_steps=2).orderBy("doc_id").collect()
+    rows = hidden_markov.score_texts(probes, docs, states=2, frequent=0.15, first_texts=5, first_steps=2).orderBy("doc_id").collect()
     # One-word texts and the empty text can't exceed all the probability there is.
     assert sum(10 ** r.score for r in rows) < 1
     assert hidden_markov.score_texts(docs, docs.where("false")).count() == 3
