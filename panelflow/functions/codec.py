@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from panelflow.schema import EVENT_FIELDS, EVENT_SCHEMA
 
+#: Spark's reader also takes single quotes and quoted NaN or Infinity unless told not to.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 COORDINATES = ["topic", "partition", "offset"]
 
 
@@ -23,7 +26,7 @@ def decode_payload(messages: DataFrame, keep=COORDINATES) -> DataFrame:
 
 def parse_event_json(df: DataFrame, column: str = "json_str", schema=EVENT_SCHEMA) -> DataFrame:
     """Parse the text into the struct ``data`` by the fixed schema."""
-    return df.withColumn("data", F.from_json(F.col(column), schema))
+    return df.withColumn("data", F.from_json(F.col(column), schema, STRICT_JSON))
 
 
 def flatten_event(df: DataFrame, keep=()) -> DataFrame:

@@ -11,12 +11,12 @@ _NUMBER = "(0|[1-9][0-9]*)"
 
 def user_no(user_id) -> Column:
     c = F.col(user_id) if isinstance(user_id, str) else user_id
-    return F.when(c.rlike(f"^user_{_NUMBER}$"), F.substring(c, 6, 1 << 30).try_cast("bigint"))
+    return F.when(c.rlike(f"^user_{_NUMBER}\\z"), F.substring(c, 6, 1 << 30).try_cast("bigint"))
 
 
 def title_no(webtoon_id) -> Column:
     c = F.col(webtoon_id) if isinstance(webtoon_id, str) else webtoon_id
-    return F.when(c.rlike(f"^webtoon_{_NUMBER}$"), F.substring(c, 9, 1 << 30).try_cast("bigint"))
+    return F.when(c.rlike(f"^webtoon_{_NUMBER}\\z"), F.substring(c, 9, 1 << 30).try_cast("bigint"))
 
 
 def episode_no(episode_id, webtoon_id) -> Column:
@@ -26,7 +26,7 @@ def episode_no(episode_id, webtoon_id) -> Column:
     prefix = F.concat(w, F.lit("_ep_"))
     tail = F.substring(e, F.char_length(prefix) + 1, F.lit(1 << 30))
     return F.when(
-        e.startswith(prefix) & tail.rlike(f"^{_NUMBER}$"), tail.try_cast("bigint")
+        e.startswith(prefix) & tail.rlike(f"^{_NUMBER}\\z"), tail.try_cast("bigint")
     )
 
 

@@ -44,6 +44,11 @@ def _fits(kind: str, value) -> bool:
     return isinstance(value, (int, float))
 
 
+def _valid(key: str) -> str:
+    """The key with lone surrogates, which are no text, replaced by U+FFFD."""
+    return key.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+
 def inspect_one(text):
     """(class, keys) of one payload; class is missing/unparseable/mistyped/ok."""
     if text is None or text == "":
@@ -57,7 +62,7 @@ def inspect_one(text):
     mistyped = any(
         k in _KIND and v is not None and not _fits(_KIND[k], v) for k, v in obj.items()
     )
-    return ("mistyped" if mistyped else "ok"), list(obj.keys())
+    return ("mistyped" if mistyped else "ok"), [_valid(k) for k in obj]
 
 
 PAYLOAD_SHAPE = T.StructType(

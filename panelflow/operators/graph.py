@@ -7,34 +7,24 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelflow.operators.components import connected_components
 from panelflow.session import ensure_checkpoint_dir
 
 
-def identity_components(usable: DataFrame, max_iterations: int = 100) -> DataFrame:
+def identity_components(usable: DataFrame) -> DataFrame:
     """Connected components of users linked by shared session ids.
 
-    Min-label propagation over the user-session graph; each pass is two
-    aggregations with map-side combining, and the labels are checkpointed so
-    the lineage stays short.  The identity is the smallest user id.
+    Each user of a session is linked to its smallest one, which gives one link
+    per user and session however many share it.  The identity is the smallest
+    user id.
     """
-    spark = usable.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = usable.select("user_id", "session_id").distinct().checkpoint()
-    labels = edges.select("user_id").distinct().withColumn("label", F.col("user_id")).checkpoint()
-    for _ in range(max_iterations):
-        per_session = edges.join(labels, "user_id").groupBy("session_id").agg(F.min("label").alias("label"))
-        fresh = (
-            edges.join(per_session, "session_id").groupBy("user_id").agg(F.min("label").alias("label"))
-            .checkpoint()
-        )
-        changed = fresh.join(labels.withColumnRenamed("label", "old"), "user_id").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = fresh
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select("user_id", F.col("label").alias("identity"), "component_size")
+    members = usable.where("user_id is not null").select("user_id", "session_id").distinct()
+    first = members.groupBy("session_id").agg(F.min("user_id").alias("first_user"))
+    alone = members.select("user_id", F.col("user_id").alias("first_user"))
+    links = members.join(first, "session_id").select("user_id", "first_user").unionByName(alone)
+    labels = connected_components(links, "user_id", "first_user")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select(F.col("node").alias("user_id"), F.col("component").alias("identity"), "component_size")
 
 
 def title_transitions(reads: DataFrame) -> DataFrame:
@@ -175,7 +165,10 @@ def _cooccurrence(batches):
         return
     names = np.array(sorted(index, key=index.get), dtype=object)
     a, b = np.nonzero(np.triu(acc, k=1))
-    yield pd.DataFrame({"title_a": names[a], "title_b": names[b], "shared": acc[a, b]})
+    # Every task must name a pair in the same order, or its counts would not be added up.
+    in_order = names[a] < names[b]
+    first, second = np.where(in_order, names[a], names[b]), np.where(in_order, names[b], names[a])
+    yield pd.DataFrame({"title_a": first, "title_b": second, "shared": acc[a, b]})
 
 
 def title_coreading_similarity(reads: DataFrame, k: int = 10, partitions: int | None = None) -> DataFrame:

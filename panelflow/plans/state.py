@@ -13,14 +13,7 @@ from pyspark.sql import functions as F
 from panelflow.functions.timefmt import event_time
 from panelflow.schema import EVENT_FIELDS, EVENT_KEY
 from panelflow.session import ensure_checkpoint_dir
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
+from panelflow.sources.tables import table_exists
 
 
 def dedupe_first_seen(keyed: DataFrame) -> DataFrame:
@@ -55,13 +48,13 @@ def update_daily_title_stats(spark: SparkSession, state_dir: str, new_events: Da
     if "source" not in new_events.columns:
         new_events = new_events.withColumn("source", F.lit("messages"))
     cand = dedupe_first_seen(new_events)
-    if _exists(spark, keys_path):
+    if table_exists(spark, keys_path):
         seen = spark.read.parquet(keys_path).select(*EVENT_KEY)
         cand = cand.join(seen, EVENT_KEY, "left_anti")
     cand = cand.checkpoint()
     delta = daily_title_counts(cand)
     touched = delta.select("event_date").distinct()
-    if _exists(spark, stats_path):
+    if table_exists(spark, stats_path):
         old = spark.read.parquet(stats_path).join(touched, "event_date", "left_semi")
         merged = (
             old.unionByName(delta)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from panelflow.schema import EVENT_FIELDS, MESSAGE_SCHEMA
 from panelflow.session import use_utc, work_dir
 from panelflow.sources.sinks import parquet_batch_writer
-from panelflow.sources.tables import read_messages, table_path
+from panelflow.sources.tables import read_messages, read_or_empty, table_path
 from panelflow.streaming import stateful
 from panelflow.streaming.ingest import ingest_pipeline, ingest_with_quarantine as quarantine_job, parse_stream
 
@@ -119,14 +119,15 @@ def ingest_with_quarantine(spark, tables_dir) -> DataFrame:
     topic = read_messages(spark, "parquet", {"path": table_path(tables_dir, "messages")})
     q = quarantine_job(
         topic, parquet_batch_writer(f"{run}/events"), parquet_batch_writer(f"{run}/quarantine"),
-        f"{run}/checkpoint", {"availableNow": True},
+        f"{run}/written", f"{run}/checkpoint", {"availableNow": True},
     )
     q.awaitTermination()
-    accepted = spark.read.parquet(f"{run}/events").select(
+    parsed = "topic string, partition int, offset bigint, session_id string, event_type string, timestamp string"
+    accepted = read_or_empty(spark, f"{run}/events", parsed).select(
         "topic", "partition", "offset", F.lit(True).alias("accepted"),
         F.array().cast("array<string>").alias("rules"), "session_id", "event_type", "timestamp",
     )
-    rejected = spark.read.parquet(f"{run}/quarantine").select(
+    rejected = read_or_empty(spark, f"{run}/quarantine", parsed + ", rules array<string>").select(
         "topic", "partition", "offset", F.lit(False).alias("accepted"), "rules", "session_id", "event_type",
         "timestamp",
     )

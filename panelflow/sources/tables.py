@@ -17,6 +17,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether the folder or file is there; a store that can't be reached raises."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The Parquet folder at ``path`` with a fixed schema, or no rows if nothing was written yet."""
+    return spark.read.schema(schema).parquet(path) if table_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def stream_path(path: str) -> str:
     """A file stream needs a folder or a glob; a single file becomes a one-name glob."""
     local = path[len("file:"):] if path.startswith("file:") else path

@@ -15,6 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelflow.functions.codec import COORDINATES, decode_payload, flatten_event, parse_event_json
 from panelflow.operators.quality import broken_rules
+from panelflow.sources.sinks import parquet_batch_writer
+from panelflow.sources.tables import read_or_empty
 
 
 def microbatch_append(stream: DataFrame, writer, checkpoint: str, trigger: dict | None = None,
@@ -48,31 +50,46 @@ def quarantine_split(messages: DataFrame) -> DataFrame:
     return flat.withColumn("rules", rules).withColumn("accepted", F.size("rules") == 0)
 
 
-def ingest_with_quarantine(messages: DataFrame, accepted_writer, rejected_writer, checkpoint: str,
-                           trigger: dict | None = None, dedupe_delay: str = "1 day") -> StreamingQuery:
+def unwritten(batch: DataFrame, written: DataFrame) -> DataFrame:
+    """The distinct records of ``batch`` whose coordinates are not in ``written``.
+
+    Only the offset range that the batch touches in each partition is compared.
+    """
+    once = batch.dropDuplicates(COORDINATES)
+    ranges = batch.groupBy("topic", "partition").agg(F.min("offset").alias("low"), F.max("offset").alias("high"))
+    near = written.join(ranges, ["topic", "partition"]).where("offset between low and high").select(*COORDINATES)
+    return once.join(near, COORDINATES, "left_anti")
+
+
+def ingest_with_quarantine(messages: DataFrame, accepted_writer, rejected_writer, written_path: str, checkpoint: str,
+                           trigger: dict | None = None) -> StreamingQuery:
     """Append valid events to the event table and the rest, with rules, to a quarantine.
 
     Accepted rows keep their record coordinates next to the 18 fields;
     quarantined rows hold coordinates, payload text, rules and the parsed
     session, type and time.
 
-    Records repeated whole (same topic, partition and offset) are written once;
-    the dedupe state expires ``dedupe_delay`` after the record time.
+    A record delivered again (same topic, partition and offset) is written once,
+    however old it is: the coordinates of each batch are kept in
+    ``written_path``.  A retried batch replaces its own rows there and in writers
+    that are idempotent per batch id.
     """
-    once = messages.withWatermark("timestamp", dedupe_delay).dropDuplicatesWithinWatermark(COORDINATES)
-    split = quarantine_split(once)
+    log_batch = parquet_batch_writer(written_path)
+    log_schema = "topic string, partition int, offset bigint, ingest_batch bigint"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        written = read_or_empty(batch.sparkSession, written_path, log_schema).where(F.col("ingest_batch") < batch_id)
+        fresh = unwritten(batch, written).persist()
         try:
-            accepted_writer(batch.where("accepted").drop("json_str", "rules", "accepted"), batch_id)
+            accepted_writer(fresh.where("accepted").drop("json_str", "rules", "accepted"), batch_id)
             rejected_writer(
-                batch.where(~F.col("accepted")).select(
+                fresh.where(~F.col("accepted")).select(
                     *COORDINATES, F.col("json_str").alias("payload"), "rules", "session_id", "event_type", "timestamp"
                 ),
                 batch_id,
             )
+            log_batch(fresh.select(*COORDINATES), batch_id)
         finally:
-            batch.unpersist()
+            fresh.unpersist()
 
-    return microbatch_append(split, write, checkpoint, trigger)
+    return microbatch_append(quarantine_split(messages), write, checkpoint, trigger)
