@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from panelflow.llm.decontamination import find_contamination
 from panelflow.llm.line_dedup import drop_repeated_lines
 from panelflow.llm.packing import pack_documents
-from panelflow.llm.quality_rules import apply_quality_rules
+from panelflow.llm.quality_rules import judge
 from panelflow.llm.simhash import near_duplicates
 from panelflow.session import work_dir
 from panelflow.sources.tables import read_table
@@ -21,8 +21,7 @@ from panelflow.sources.tables import read_table
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
-    kept = apply_quality_rules(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    return docs.where(judge(F.col("text"))["kept"])
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -53,27 +53,25 @@ def repeated_words(words: Column) -> Column:
 
     def covered(codes: Column) -> Column:
         window = lambda i: div(F.get(codes, i), n)
-        again = F.filter(codes, lambda c, j: (window(j) == window(j - 1)) | (window(j) == window(j + 1)))
-        starts = lambda k: F.transform(again, lambda c: c % n + k)
-        return F.size(F.array_distinct(F.concat(starts(0), starts(1), starts(2)))).cast("long")
+        again = F.filter(codes, lambda c, j: let(div(c, n), lambda w: (w == window(j - 1)) | (w == window(j + 1))))
+        return let(again, lambda found: F.size(F.array_distinct(F.concat(
+            *[F.transform(found, lambda c: c % n + k) for k in range(3)]))).cast("long"))
 
     codes = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), code))
     return F.when(F.size(words) < 3, F.lit(0).cast("long")).otherwise(let(codes, covered))
 
 
-def apply_quality_rules(documents: DataFrame, min_words: int = 50, max_repeated: float = 0.5,
-                        max_lost: float = 0.3) -> DataFrame:
-    """Measures, verdict and cleaned text of every document.
+def judge(text: Column, min_words: int = 50, max_repeated: float = 0.5, max_lost: float = 0.3) -> Column:
+    """Struct of the measures, verdict and cleaned text of a text.
 
-    Columns: doc_id, n_words, word_chars, n_symbols, n_dup_lines,
+    Fields: n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed, kept, lost_share, clean_text.  ``base_failed``:
     fewer than ``min_words`` words, or more than ``max_repeated`` of them in
     repeated three-word windows.  ``kept``: not that, and the lines that fail
     :func:`good_line` hold at most ``max_lost`` of the text.  A null text counts
-    as empty and is not kept.  Repeated rows give repeated results; other
-    columns are left out.
+    as empty and is not kept.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
+    text = F.coalesce(text, F.lit(""))
     lines = F.split(text, "\n")
     clean = F.array_join(F.filter(lines, good_line), "\n")
     worded = F.filter(lines, lambda line: line.rlike("[^ \\t-\\r]"))
@@ -91,4 +89,12 @@ def apply_quality_rules(documents: DataFrame, min_words: int = 50, max_repeated:
 
     measures = let(word_array(text), lambda w: F.struct(
         F.size(w).cast("long").alias("n_words"), repeated_words(w).alias("n_repeat_words"), clean.alias("clean_text")))
-    return documents.select("doc_id", let(measures, judged).alias("m")).select("doc_id", "m.*")
+    return let(measures, judged)
+
+
+def apply_quality_rules(documents: DataFrame) -> DataFrame:
+    """doc_id and the fields of :func:`judge` for every document.
+
+    Repeated rows give repeated results; other columns are left out.
+    """
+    return documents.select("doc_id", judge(F.col("text")).alias("m")).select("doc_id", "m.*")
