@@ -63,12 +63,6 @@ def expand_reads(reads: DataFrame, threshold: float = COMPLETE_THRESHOLD) -> Dat
     return reads.where(r.isNotNull()).select(*others, F.inline(stages))
 
 
-def reads_to_events(reads: DataFrame, threshold: float = COMPLETE_THRESHOLD) -> DataFrame:
-    """Reads -> rows of the 18-field event table, with producer time text."""
-    ev = expand_reads(reads, threshold).withColumn("timestamp", format_time("event_ts"))
-    return ev.select(*EVENT_FIELDS, "event_ts")
-
-
 def _row(*fields: str) -> Column:
     """Struct ordering rows by time, then the tie-break fields with nulls last."""
     parts = [F.col("event_ts").alias("event_ts")]

@@ -224,11 +224,6 @@ def approx_heavy_episodes(spark, tables_dir, share: float = 0.005) -> DataFrame:
     )
 
 
-def event_rows(spark, tables_dir) -> DataFrame:
-    """The stored event table as it is (all 18 fields)."""
-    return event_log(spark, tables_dir).select(*EVENT_FIELDS)
-
-
 # Reference SQL (DuckDB, tables registered as views by name) for some of the jobs above.
 SINK_DUPLICATE_ROWS_SQL = """
 SELECT user_id, signup_date, last_date, session_id, "timestamp", event_type, referrer, device_type, app_version,
