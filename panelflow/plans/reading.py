@@ -11,7 +11,6 @@ from panelflow.operators import metrics, quality
 from panelflow.operators import sessions as sess
 from panelflow.operators.events import READ_COLUMNS
 from panelflow.plans.common import attributed_reads, attributes, event_log, reads, sessions, usable
-from panelflow.schema import EVENT_FIELDS
 
 
 def collapse_reads(spark, tables_dir) -> DataFrame:
