@@ -51,18 +51,18 @@ def encode_event_json(events: DataFrame, keep=()) -> DataFrame:
     return events.select(*keep, event_json().alias("value"))
 
 
-def to_messages(events: DataFrame, topic: str) -> DataFrame:
+def to_messages(events: DataFrame, topic: str, first_offset: int = 0) -> DataFrame:
     """Events -> records with the source's seven columns and a null key.
 
-    Partition and offset are assigned by the broker on publish; a folder sink
-    leaves them null.
+    A broker assigns partitions and offsets anew.  For a folder, each task is a
+    partition whose offsets count up from ``first_offset``.
     """
     return events.select(
         F.lit(None).cast("binary").alias("key"),
         event_json().cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
-        F.lit(None).cast("int").alias("partition"),
-        F.lit(None).cast("bigint").alias("offset"),
+        F.spark_partition_id().alias("partition"),
+        (F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) + first_offset).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )

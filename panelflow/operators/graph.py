@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,146 +40,51 @@ def title_transitions(reads: DataFrame) -> DataFrame:
     )
 
 
-def _pagerank_local(nodes: list[str], src, dst, p, dangling, damping: float, tolerance: float,
-                    max_iterations: int) -> np.ndarray:
-    n = len(nodes)
-    score = np.full(n, 1.0 / n)
-    for _ in range(max_iterations):
-        flow = np.bincount(dst, weights=score[src] * p, minlength=n)
-        fresh = (1 - damping) / n + damping * (flow + score[dangling].sum() / n)
-        moved = np.abs(fresh - score).max()
-        score = fresh
-        if moved <= tolerance:
-            break
-    return score
-
-
-def title_transition_rank(reads: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
-                          max_iterations: int = 1000, unroll: int = 10, local_edge_limit: int = 2_000_000):
+def title_transition_rank(reads: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, unroll: int = 10) -> DataFrame:
     """PageRank over the title transition graph (self-loops left out).
 
-    Dangling titles spread their score evenly.  The graph is aggregated from
-    the reads by Spark; it has one node per title of the catalogue.  When its
-    edge count is within ``local_edge_limit`` (checked first), the power
-    iteration runs on that aggregated edge list in the driver; otherwise it
-    runs distributed, ``unroll`` iterations between checkpoints.  Iteration
-    stops once no score moves more than ``tolerance``.
+    Titles that nothing follows spread their score evenly over all titles.  That only
+    scales the scores, so the iteration leaves it out and the end result is divided
+    by its sum.  ``unroll`` steps run between checkpoints, until no score moves by
+    more than ``tolerance``; each step shrinks the change at least by ``damping``.
     """
-    spark = reads.sparkSession
-    ensure_checkpoint_dir(spark)
-    nodes = reads.where(F.col("webtoon_id").isNotNull()).select(F.col("webtoon_id").alias("node")).distinct()
-    nodes = nodes.checkpoint()
-    n = nodes.count()
+    ensure_checkpoint_dir(reads.sparkSession)
     edges = title_transitions(reads).where(F.col("from_title") != F.col("to_title"))
-    out = edges.groupBy("from_title").agg(F.sum("transitions").alias("out_w"))
+    out = edges.groupBy("from_title").agg(F.sum("transitions").alias("total"))
     links = edges.join(out, "from_title").select(
-        F.col("from_title").alias("src"), F.col("to_title").alias("dst"),
-        (F.col("transitions") / F.col("out_w")).alias("p"),
-    ).checkpoint()
-    if links.count() <= local_edge_limit:
-        names = sorted(r.node for r in nodes.collect())
-        pos = {t: i for i, t in enumerate(names)}
-        rows = links.collect()
-        src = np.array([pos[r.src] for r in rows], dtype=np.int64)
-        dst = np.array([pos[r.dst] for r in rows], dtype=np.int64)
-        p = np.array([r.p for r in rows], dtype=np.float64)
-        dangling = np.ones(n, dtype=bool)
-        dangling[src] = False
-        score = _pagerank_local(names, src, dst, p, dangling, damping, tolerance, max_iterations)
-        return spark.createDataFrame(list(zip(names, score.tolist())), "webtoon_id string, score double")
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("score"))
-    everything = Window.partitionBy()
-
-    def step(r: DataFrame) -> DataFrame:
-        # r is referenced once, so the unrolled plan grows linearly.
-        sent = r.join(links, r["node"] == links["src"], "left").select(
-            "dst", (F.col("score") * F.col("p")).alias("c"), F.when(F.col("dst").isNull(), F.col("score")).alias("dm")
-        )
-        per_dst = sent.groupBy("dst").agg(F.sum("c").alias("c"), F.sum("dm").alias("dm")).select(
-            "dst", "c", F.sum("dm").over(everything).alias("dm")
-        )
-        j = nodes.join(per_dst, nodes["node"] == per_dst["dst"], "left").select(
-            "node", "c", F.max("dm").over(everything).alias("dm")
-        )
-        score = (1 - damping) / n + damping * (F.coalesce("c", F.lit(0.0)) + F.coalesce("dm", F.lit(0.0)) / n)
-        return j.select("node", score.alias("score"))
-
-    for _ in range(0, max_iterations, unroll):
-        prev = ranks
+        "from_title", "to_title", (damping * F.col("transitions") / F.col("total")).alias("share")).checkpoint()
+    titles = reads.where("webtoon_id is not null").select("webtoon_id").distinct()
+    titles = titles.select("webtoon_id", F.lit(1.0).alias("score")).checkpoint()
+    entry = titles.withColumn("score", F.lit(1 - damping))
+
+    def step(scores: DataFrame) -> DataFrame:
+        passed = links.join(scores, F.col("from_title") == F.col("webtoon_id")).select(
+            F.col("to_title").alias("webtoon_id"), (F.col("score") * F.col("share")).alias("score"))
+        return passed.unionByName(entry).groupBy("webtoon_id").agg(F.sum("score").alias("score"))
+
+    scores, moved = titles, None
+    while moved is None or moved > tolerance:
         for _ in range(unroll - 1):
-            prev = step(prev)
-        prev = prev.checkpoint()
-        ranks = step(prev).checkpoint()
-        moved = ranks.join(prev.select("node", F.col("score").alias("old")), "node").agg(
-            F.max(F.abs(F.col("score") - F.col("old")))
-        ).collect()[0][0]
-        if moved is not None and moved <= tolerance:
-            break
-    return ranks.select(F.col("node").alias("webtoon_id"), "score")
-
-
-def _cooccurrence(batches):
-    """Per partition: co-reading counts of title pairs, summed over its users.
-
-    Rows arrive sorted by user; a user cut by a batch edge is carried into
-    the next batch.  Counts accumulate as X^T X over 0/1 user-title matrices,
-    so the partition emits one row per title pair, not per user and pair.
+            scores = step(scores)
+        before = scores.checkpoint()
+        scores = step(before).checkpoint()
+        change = F.max(F.abs(F.col("score") - F.col("old"))) / F.sum("score")
+        moved = scores.join(before.withColumnRenamed("score", "old"), "webtoon_id").agg(F.coalesce(change, F.lit(0.0))).first()[0]
+    total = scores.agg(F.sum("score")).first()[0]
+    return scores.select("webtoon_id", (F.col("score") / F.lit(total)).alias("score"))
+
+
+def title_coreading_similarity(reads: DataFrame, k: int = 10) -> DataFrame:
+    """Top-k titles per title by Jaccard similarity of their reader sets.
+
+    Pairs of one reader's titles are counted as they arise, before any shuffle, so
+    what is sent grows with the pairs of titles and not with the readers.
     """
-    index: dict[str, int] = {}
-    acc = np.zeros((0, 0), dtype=np.int64)
-    carry = None
-
-    def add(pdf: pd.DataFrame, acc: np.ndarray) -> np.ndarray:
-        for t in pdf["webtoon_id"].unique():
-            if t not in index:
-                index[t] = len(index)
-        size = len(index)
-        if acc.shape[0] < size:
-            grown = np.zeros((size, size), dtype=np.int64)
-            grown[: acc.shape[0], : acc.shape[1]] = acc
-            acc = grown
-        users = pdf["user_id"].astype("category").cat.codes.to_numpy()
-        cols = pdf["webtoon_id"].map(index).to_numpy()
-        for lo in range(0, users.max() + 1 if len(users) else 0, 2048):
-            sel = (users >= lo) & (users < lo + 2048)
-            x = np.zeros((2048, size), dtype=np.float32)
-            x[users[sel] - lo, cols[sel]] = 1.0
-            acc += (x.T @ x).astype(np.int64)
-        return acc
-
-    for pdf in batches:
-        if carry is not None:
-            pdf = pd.concat([carry, pdf], ignore_index=True)
-        if len(pdf) == 0:
-            continue
-        last = pdf["user_id"].iloc[-1]
-        carry = pdf[pdf["user_id"] == last]
-        done = pdf[pdf["user_id"] != last]
-        if len(done):
-            acc = add(done, acc)
-    if carry is not None and len(carry):
-        acc = add(carry, acc)
-    if acc.size == 0:
-        return
-    names = np.array(sorted(index, key=index.get), dtype=object)
-    a, b = np.nonzero(np.triu(acc, k=1))
-    # Every task must name a pair in the same order, or its counts would not be added up.
-    in_order = names[a] < names[b]
-    first, second = np.where(in_order, names[a], names[b]), np.where(in_order, names[b], names[a])
-    yield pd.DataFrame({"title_a": first, "title_b": second, "shared": acc[a, b]})
-
-
-def title_coreading_similarity(reads: DataFrame, k: int = 10, partitions: int | None = None) -> DataFrame:
-    """Top-k titles per title by Jaccard similarity of their reader sets."""
-    spark = reads.sparkSession
     pairs = reads.where(F.col("webtoon_id").isNotNull()).select("user_id", "webtoon_id").distinct()
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    partial = (
-        pairs.repartition(n, "user_id")
-        .sortWithinPartitions("user_id")
-        .mapInPandas(_cooccurrence, "title_a string, title_b string, shared long")
-    )
-    shared = partial.groupBy("title_a", "title_b").agg(F.sum("shared").alias("shared"))
+    a = pairs.select("user_id", F.col("webtoon_id").alias("title_a"))
+    b = pairs.select("user_id", F.col("webtoon_id").alias("title_b"))
+    shared = a.join(b, "user_id").where("title_a < title_b").groupBy("title_a", "title_b").agg(
+        F.count(F.lit(1)).alias("shared"))
     readers = pairs.groupBy("webtoon_id").agg(F.count(F.lit(1)).alias("readers"))
     ra = readers.select(F.col("webtoon_id").alias("title_a"), F.col("readers").alias("ra"))
     rb = readers.select(F.col("webtoon_id").alias("title_b"), F.col("readers").alias("rb"))

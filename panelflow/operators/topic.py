@@ -100,11 +100,10 @@ def resume_offsets(checkpoints: DataFrame) -> DataFrame:
     )
 
 
-def restart_pending_messages(messages: DataFrame, checkpoints: DataFrame) -> DataFrame:
-    recs = messages.select(*COORDINATES, "timestamp").dropDuplicates(COORDINATES)
-    j = recs.join(resume_offsets(checkpoints), ["topic", "partition"], "left").withColumn(
-        "resume_offset", F.coalesce("resume_offset", F.lit(0)).cast("bigint")
-    )
+def pending_records(messages: DataFrame, checkpoints: DataFrame) -> DataFrame:
+    """The records at or after their partition's resume offset, of a table or a stream."""
+    j = messages.select(*COORDINATES, "timestamp").join(resume_offsets(checkpoints), ["topic", "partition"], "left")
+    j = j.withColumn("resume_offset", F.coalesce("resume_offset", F.lit(0)).cast("bigint"))
     return j.where(F.col("offset") >= F.col("resume_offset")).select(*COORDINATES, "timestamp", "resume_offset")
 
 

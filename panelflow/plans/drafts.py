@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelflow.functions.codec import event_json
+from panelflow.functions.codec import decode_payload, parse_event_json
 from panelflow.functions.timefmt import format_time
 from panelflow.operators.events import classify_outcome as classify, expand_reads as expand
 from panelflow.plans.common import table
-from panelflow.schema import EVENT_FIELDS
+from panelflow.schema import EVENT_FIELDS, MESSAGE_SCHEMA
+from panelflow.session import work_dir
+from panelflow.sources.sinks import publish_to_folder
 
 DRAFT_KEY = ["session_id", "episode_index_in_session"]
 
@@ -43,7 +45,9 @@ def draft_events(spark, tables_dir) -> DataFrame:
     return ev.select(*EVENT_FIELDS)
 
 
-def publish_reads_as_messages(spark, tables_dir) -> DataFrame:
-    """Each pending read's three events with key, time text and JSON ``value``."""
-    ev = draft_events(spark, tables_dir)
-    return ev.select(*DRAFT_KEY, "event_type", "timestamp", event_json().alias("value"))
+def publish_reads_as_messages(spark, tables_dir, target: str | None = None) -> DataFrame:
+    """Publish each pending read's three events to a folder; returns all records found there."""
+    target = (target or work_dir(spark, "published")) + "/records"
+    publish_to_folder(draft_events(spark, tables_dir), "reader-events", target)
+    records = parse_event_json(decode_payload(spark.read.schema(MESSAGE_SCHEMA).parquet(target)))
+    return records.select(*[f"data.{c}" for c in (*DRAFT_KEY, "event_type", "timestamp")], F.col("json_str").alias("value"))

@@ -53,10 +53,6 @@ def overlapping_histories(spark, tables_dir) -> DataFrame:
     return sess.overlapping_histories(sessions(spark, tables_dir))
 
 
-def user_attribute_history(spark, tables_dir) -> DataFrame:
-    return sess.attribute_periods(sessions(spark, tables_dir))
-
-
 def engagement_by(spark, tables_dir) -> DataFrame:
     return metrics.engagement_by(attributed_reads(spark, tables_dir))
 

@@ -1,108 +1,75 @@
 """Stored tables that jobs keep up to date: merges, upserts and rebuilds.
 
-Each update reads the stored table, computes the new content, cuts the
-lineage with ``checkpoint()`` (to the session's checkpoint folder) and only
-then overwrites, so a table is never read and replaced by one plan.
+Every update may be repeated, after a crash too, and then changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelflow.functions.timefmt import event_time
-from panelflow.schema import EVENT_FIELDS, EVENT_KEY
-from panelflow.session import ensure_checkpoint_dir
-from panelflow.sources.tables import table_exists
+from panelflow.operators.sessions import attribute_periods
+from panelflow.operators.upkeep import merge_events
+from panelflow.schema import EVENT_FIELDS, EVENT_KEY, EVENT_SCHEMA
+from panelflow.sources.sinks import write_partitioned
+from panelflow.sources.stored import read_current, replace_table
+from panelflow.sources.tables import read_or_empty
 
+EVENT_TABLE = T.StructType([*EVENT_SCHEMA.fields, T.StructField("source", T.StringType())])
+COUNTED_EVENTS = (
+    "session_id string, episode_index_in_session int, event_type string, webtoon_id string, event_date date"
+)
+TITLE_STATS = "webtoon_id string, reads bigint, completions bigint, event_date date"
 
-def dedupe_first_seen(keyed: DataFrame) -> DataFrame:
-    """One row per event key with a title and a real time; stored rows win."""
-    from panelflow.plans.topic import merge_events
 
-    ok = F.col("webtoon_id").isNotNull() & event_time("timestamp").isNotNull()
-    for k in EVENT_KEY:
-        ok = ok & F.col(k).isNotNull()
-    return merge_events(keyed.where(ok))
+def merge_into_event_table(spark: SparkSession, path: str, events: DataFrame) -> DataFrame:
+    """Upsert events (18 fields and ``source``) so that the table holds each event once."""
+    stored = read_current(spark, path, EVENT_TABLE)
+    return replace_table(merge_events(stored.unionByName(events.select(*EVENT_TABLE.names))), path)
 
 
-def daily_title_counts(events: DataFrame) -> DataFrame:
-    """Reads (enter events) and completions per event date and title."""
-    e = events.withColumn("event_date", F.to_date(event_time("timestamp")))
-    read_key = F.struct("session_id", "episode_index_in_session")
-    return e.groupBy("event_date", "webtoon_id").agg(
-        F.count_distinct(F.when(F.col("event_type") == "enter", read_key)).alias("reads"),
-        F.count_distinct(F.when(F.col("event_type") == "complete", read_key)).alias("completions"),
+def update_daily_title_stats(spark: SparkSession, folder: str, events: DataFrame) -> DataFrame:
+    """Count new events per date and title, rewriting only the dates they touch.
+
+    ``folder`` holds the counted events by date and the counts made from them.  All
+    dates of ``events`` are counted again from the stored events, so a run that
+    stopped between the two writes is made good by repeating it.
+    """
+    counted, stats = f"{folder}/events", f"{folder}/stats"
+    dated = merge_events(events.where(F.col("webtoon_id").isNotNull() & event_time("timestamp").isNotNull())).select(
+        *EVENT_KEY, "webtoon_id", F.to_date(event_time("timestamp")).alias("event_date"))
+    before = read_or_empty(spark, counted, COUNTED_EVENTS)
+    dated.join(before.select(*EVENT_KEY), EVENT_KEY, "left_anti").write.mode("append").partitionBy("event_date").parquet(counted)
+    touched = dated.select("event_date").distinct()
+    now = read_or_empty(spark, counted, COUNTED_EVENTS).join(touched, "event_date", "left_semi")
+    counts = now.groupBy("event_date", "webtoon_id").agg(
+        F.count_if(F.col("event_type") == "enter").alias("reads"),
+        F.count_if(F.col("event_type") == "complete").alias("completions"),
     )
+    write_partitioned(counts, stats, "event_date")
+    return read_or_empty(spark, stats, TITLE_STATS).select("event_date", "webtoon_id", "reads", "completions")
 
 
-def update_daily_title_stats(spark: SparkSession, state_dir: str, new_events: DataFrame) -> DataFrame:
-    """Apply new events to the stored stats, rewriting only the dates they touch.
+def update_attribute_history(spark: SparkSession, path: str, sessions: DataFrame) -> DataFrame:
+    """Replace the stored periods of every user in ``sessions``; others keep theirs.
 
-    ``state_dir`` holds ``keys`` (the event keys already counted, by date) and
-    ``stats`` (counts by date and title).  Keys seen before are ignored, so a
-    rerun with the same input changes nothing.
+    ``sessions`` holds all sessions so far of the users with news, because a late
+    session may split an old period.
     """
-    ensure_checkpoint_dir(spark)
-    keys_path, stats_path = f"{state_dir}/keys", f"{state_dir}/stats"
-    if "source" not in new_events.columns:
-        new_events = new_events.withColumn("source", F.lit("messages"))
-    cand = dedupe_first_seen(new_events)
-    if table_exists(spark, keys_path):
-        seen = spark.read.parquet(keys_path).select(*EVENT_KEY)
-        cand = cand.join(seen, EVENT_KEY, "left_anti")
-    cand = cand.checkpoint()
-    delta = daily_title_counts(cand)
-    touched = delta.select("event_date").distinct()
-    if table_exists(spark, stats_path):
-        old = spark.read.parquet(stats_path).join(touched, "event_date", "left_semi")
-        merged = (
-            old.unionByName(delta)
-            .groupBy("event_date", "webtoon_id")
-            .agg(F.sum("reads").alias("reads"), F.sum("completions").alias("completions"))
-        )
-    else:
-        merged = delta
-    merged = merged.checkpoint()
-    (
-        cand.select(*EVENT_KEY, F.to_date(event_time("timestamp")).alias("event_date"))
-        .write.mode("append")
-        .partitionBy("event_date")
-        .parquet(keys_path)
-    )
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("event_date")
-        .parquet(stats_path)
-    )
-    return spark.read.parquet(stats_path)
+    fresh = attribute_periods(sessions)
+    kept = read_current(spark, path, fresh.schema).join(sessions.select("user_id").distinct(), "user_id", "left_anti")
+    return replace_table(kept.unionByName(fresh), path)
 
 
-def replace_event_table(spark: SparkSession, table_path: str, new_events: DataFrame) -> DataFrame:
-    """Upsert events into a stored event table so that each event key occurs once.
+def archive_events(events: DataFrame, path: str) -> DataFrame:
+    """Write events unchanged into a folder partitioned by event date; returns rows per date.
 
-    Stored rows win over new ones; a rerun with the same input is a no-op.
+    Rows without a real event time go to the null-date partition.  A rewrite
+    replaces only the dates present in ``events``.
     """
-    from panelflow.plans.topic import merge_events
-
-    ensure_checkpoint_dir(spark)
-    key_ok = F.lit(True)
-    for k in EVENT_KEY:
-        key_ok = key_ok & F.col(k).isNotNull()
-    stored = spark.read.parquet(table_path).select(*EVENT_FIELDS).withColumn("source", F.lit("log"))
-    fresh = new_events.select(*EVENT_FIELDS).withColumn("source", F.lit("messages"))
-    merged = merge_events(stored.unionByName(fresh).where(key_ok)).checkpoint()
-    merged.write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path)
-
-
-def write_session_table(spark: SparkSession, sessions: DataFrame, path: str) -> DataFrame:
-    """Overwrite the session table, partitioned by start date."""
-    (
-        sessions.withColumn("start_date", F.to_date("start_ts"))
-        .write.mode("overwrite")
-        .partitionBy("start_date")
-        .parquet(path)
-    )
-    return spark.read.parquet(path).drop("start_date")
+    dated = events.select(*EVENT_FIELDS, F.to_date(event_time("timestamp")).alias("event_date"))
+    write_partitioned(dated, path, "event_date")
+    stored = read_or_empty(events.sparkSession, path, dated.schema)
+    return stored.groupBy("event_date").agg(F.count(F.lit(1)).alias("rows"))

@@ -13,12 +13,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelflow.functions.codec import COORDINATES
+from panelflow.operators.topic import pending_records
 from panelflow.schema import EVENT_FIELDS, MESSAGE_SCHEMA
 from panelflow.session import use_utc, work_dir
-from panelflow.sources.sinks import parquet_batch_writer
-from panelflow.sources.tables import read_messages, read_or_empty, table_path
+from panelflow.sources.sinks import new_rows_writer, parquet_batch_writer
+from panelflow.sources.tables import read_messages, read_or_empty, read_table, table_path
 from panelflow.streaming import stateful
-from panelflow.streaming.ingest import ingest_pipeline, ingest_with_quarantine as quarantine_job, parse_stream
+from panelflow.streaming.ingest import (
+    ingest_pipeline, ingest_with_quarantine as quarantine_job, microbatch_append, parse_stream,
+)
 
 FLUSH_USER = "__flush__"
 FLUSH_TIME = "9000-01-01T00:00:00"
@@ -102,6 +106,30 @@ def stream_title_completion(spark, tables_dir) -> DataFrame:
     return spark.read.parquet(result)
 
 
+def _new_rows(stream: DataFrame, run: str, keys: list[str]) -> DataFrame:
+    """Run a stream to its end, keeping one row per key; a restart adds none again."""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stream.schema)
+    writer = new_rows_writer(f"{run}/rows", keys, columns)
+    microbatch_append(stream, writer, f"{run}/checkpoint", {"availableNow": True}).awaitTermination()
+    return read_or_empty(stream.sparkSession, f"{run}/rows", columns).select(*stream.columns)
+
+
+def stream_new_country_alerts(spark, tables_dir, target: str | None = None) -> DataFrame:
+    """Warn of sessions from a country that their reader has never used."""
+    use_utc(spark)
+    topic = read_messages(spark, "parquet", {"path": table_path(tables_dir, "messages")})
+    alerts = stateful.stream_new_countries(parse_stream(topic), read_table(spark, tables_dir, "event_log"))
+    return _new_rows(alerts, target or work_dir(spark, "country_alerts"), ["user_id", "session_id", "country"])
+
+
+def restart_pending_messages(spark, tables_dir, target: str | None = None) -> DataFrame:
+    """Resume the topic after the offsets committed before a stop; returns the records processed."""
+    use_utc(spark)
+    topic = read_messages(spark, "parquet", {"path": table_path(tables_dir, "messages")})
+    pending = pending_records(topic, read_table(spark, tables_dir, "checkpoint_offsets"))
+    return _new_rows(pending, target or work_dir(spark, "resumed"), COORDINATES)
+
+
 def ingest_stream_to_table(spark, tables_dir) -> DataFrame:
     """The ingest job over the export, appending to a Parquet event table."""
     run = work_dir(spark, "ingest")
@@ -132,3 +160,14 @@ def ingest_with_quarantine(spark, tables_dir) -> DataFrame:
         "timestamp",
     )
     return accepted.unionByName(rejected)
+
+
+# Reference SQL (DuckDB, tables registered as views by name).
+RESTART_PENDING_MESSAGES_SQL = """
+WITH resume AS (SELECT topic, "partition", coalesce(max(end_offset) FILTER (WHERE committed), 0) AS resume_offset
+                FROM checkpoint_offsets GROUP BY 1, 2),
+r AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM messages)
+SELECT r.topic, r."partition", r."offset", r."timestamp", coalesce(resume.resume_offset, 0) AS resume_offset
+FROM r LEFT JOIN resume USING (topic, "partition")
+WHERE r."offset" >= coalesce(resume.resume_offset, 0)
+"""

@@ -9,8 +9,10 @@ from panelflow.functions.codec import COORDINATES, decode_payload, parse_message
 from panelflow.functions.timefmt import event_time
 from panelflow.operators import topic
 from panelflow.operators.topic import distinct_records
-from panelflow.plans.common import event_log, table
-from panelflow.schema import EVENT_FIELDS, EVENT_KEY
+from panelflow.operators.upkeep import keyed_events
+from panelflow.plans.common import table
+from panelflow.plans.tables import stored_events, topic_events
+from panelflow.schema import EVENT_KEY
 
 
 def _messages(spark, tables_dir) -> DataFrame:
@@ -49,10 +51,6 @@ def checkpoint_progress(spark, tables_dir) -> DataFrame:
     return topic.checkpoint_progress(_checkpoints(spark, tables_dir), _messages(spark, tables_dir))
 
 
-def restart_pending_messages(spark, tables_dir) -> DataFrame:
-    return topic.restart_pending_messages(_messages(spark, tables_dir), _checkpoints(spark, tables_dir))
-
-
 def offset_gap_report(spark, tables_dir) -> DataFrame:
     return topic.offset_gap_report(_messages(spark, tables_dir))
 
@@ -81,19 +79,8 @@ def stream_late_drop_count(spark, tables_dir) -> DataFrame:
     return topic.late_drop_counts(_messages(spark, tables_dir), _checkpoints(spark, tables_dir))
 
 
-def _keyed_events(spark, tables_dir):
-    """Stored and topic events with a full event key, tagged by source."""
-    log = event_log(spark, tables_dir).select(*EVENT_FIELDS).withColumn("source", F.lit("log"))
-    msg = parse(_messages(spark, tables_dir), keep=[]).withColumn("source", F.lit("messages"))
-    both = log.unionByName(msg)
-    key_ok = F.lit(True)
-    for k in EVENT_KEY:
-        key_ok = key_ok & F.col(k).isNotNull()
-    return both.where(key_ok)
-
-
 def reconcile_messages_with_log(spark, tables_dir) -> DataFrame:
-    ev = _keyed_events(spark, tables_dir)
+    ev = keyed_events(stored_events(spark, tables_dir).unionByName(topic_events(spark, tables_dir)))
     per_key = ev.groupBy(*EVENT_KEY).agg(
         F.max(F.col("source") == "log").alias("in_log"),
         F.max(F.col("source") == "messages").alias("in_msg"),
@@ -106,35 +93,6 @@ def reconcile_messages_with_log(spark, tables_dir) -> DataFrame:
     )
 
 
-def merge_events(keyed: DataFrame) -> DataFrame:
-    """One row per event key: stored rows win, then the smallest row field by field.
-
-    Rows compare in schema order with nulls last; text compares by code points.
-    """
-    parts = [F.when(F.col("source") == "log", 0).otherwise(1).alias("__rank")]
-    for f in EVENT_FIELDS:
-        parts += [F.col(f).isNull().alias("__n_" + f), F.col(f).alias(f)]
-    parts.append(F.col("source").alias("source"))
-    best = keyed.groupBy(*[F.col(k).alias("__k_" + k) for k in EVENT_KEY]).agg(F.min(F.struct(*parts)).alias("row"))
-    return best.select(*[F.col("row." + f).alias(f) for f in EVENT_FIELDS], F.col("row.source").alias("source"))
-
-
-def merge_messages_into_log(spark, tables_dir) -> DataFrame:
-    return merge_events(_keyed_events(spark, tables_dir))
-
-
-def incremental_daily_title_stats(spark, tables_dir) -> DataFrame:
-    """Final per-day, per-title read and completion counts after all events.
-
-    Equals the state that :func:`panelflow.plans.state.update_daily_title_stats`
-    keeps when the stored events and then the topic records are applied.
-    """
-    from panelflow.plans.state import daily_title_counts, dedupe_first_seen
-
-    ev = _keyed_events(spark, tables_dir)
-    return daily_title_counts(dedupe_first_seen(ev))
-
-
 # Reference SQL (DuckDB, tables registered as views by name) for some of the jobs above.
 DELIVERY_COUNTS_SQL = """
 SELECT topic, "partition",
@@ -163,15 +121,6 @@ SELECT topic, "partition", count(*) FILTER (WHERE rec) AS records, count(*) FILT
 FROM j GROUP BY 1, 2
 """
 
-RESTART_PENDING_MESSAGES_SQL = """
-WITH resume AS (SELECT topic, "partition", coalesce(max(end_offset) FILTER (WHERE committed), 0) AS resume_offset
-                FROM checkpoint_offsets GROUP BY 1, 2),
-r AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM messages)
-SELECT r.topic, r."partition", r."offset", r."timestamp", coalesce(resume.resume_offset, 0) AS resume_offset
-FROM r LEFT JOIN resume USING (topic, "partition")
-WHERE r."offset" >= coalesce(resume.resume_offset, 0)
-"""
-
 OFFSET_GAP_REPORT_SQL = """
 WITH o AS (SELECT DISTINCT topic, "partition", "offset" FROM messages),
 l AS (SELECT *, lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev FROM o)

@@ -3,6 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from panelflow.functions.codec import to_messages
+from panelflow.schema import MESSAGE_SCHEMA
+from panelflow.sources.tables import read_or_empty
 
 
 def jdbc_append(df: DataFrame, url: str, table: str, properties: dict | None = None,
@@ -25,8 +30,6 @@ def parquet_batch_writer(path: str, batch_column: str = "ingest_batch"):
     """
 
     def write(batch_df: DataFrame, batch_id: int) -> None:
-        from pyspark.sql import functions as F
-
         (
             batch_df.withColumn(batch_column, F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
@@ -38,6 +41,35 @@ def parquet_batch_writer(path: str, batch_column: str = "ingest_batch"):
     return write
 
 
+def new_rows_writer(path: str, keys: list[str], schema: str, batch_column: str = "ingest_batch"):
+    """Like :func:`parquet_batch_writer`, but leaves out rows whose keys are in the table already.
+
+    The table itself is what is remembered, so the stream needs no state for it.
+    """
+    write = parquet_batch_writer(path, batch_column)
+
+    def write_new(batch_df: DataFrame, batch_id: int) -> None:
+        stored = read_or_empty(batch_df.sparkSession, path, f"{schema}, {batch_column} bigint")
+        before = stored.where(F.col(batch_column) < batch_id).select(*keys)
+        write(batch_df.dropDuplicates(keys).join(before, keys, "left_anti"), batch_id)
+
+    return write_new
+
+
+def publish_to_kafka(events: DataFrame, topic: str, options: dict) -> None:
+    """Publish each event as one record of a Kafka topic."""
+    to_messages(events, topic).select("key", "value", "topic").write.format("kafka").options(**options).save()
+
+
+def publish_to_folder(events: DataFrame, topic: str, path: str) -> None:
+    """Append each event as one record to a folder that the ingest job can read as a topic.
+
+    One job at a time may publish to a folder, as offsets continue after its last one.
+    """
+    last = read_or_empty(events.sparkSession, path, MESSAGE_SCHEMA).agg(F.max("offset")).first()[0]
+    to_messages(events, topic, 0 if last is None else last + 1).write.mode("append").parquet(path)
+
+
 def write_partitioned(df: DataFrame, path: str, column: str, replace_present_only: bool = True) -> None:
     """Write a Parquet folder partitioned by ``column``.
 

@@ -49,13 +49,31 @@ def stream_sessions(events: DataFrame, watermark: str = "30 days", gap: str = "3
 
 
 def stream_windowed_event_counts(events: DataFrame, watermark: str = "30 days", width: str = "10 minutes"):
-    """Events and distinct users per fixed event-time window and event type."""
+    """Events and distinct users per fixed event-time window and event type.
+
+    Counts per user first, so that no state row holds more than a few numbers.
+    """
     ev = timed_events(events, watermark)
-    g = ev.groupBy(F.window("event_ts", width).alias("w"), "event_type").agg(
-        F.count(F.lit(1)).alias("events"), F.collect_set("user_id").alias("u")
+    per_user = ev.groupBy(F.window("event_ts", width).alias("w"), "event_type", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    g = per_user.groupBy(F.window("w", width).alias("all"), "event_type").agg(
+        F.sum("n").alias("events"), F.count(F.lit(1)).alias("users")
     )
-    return g.select(F.col("w.start").alias("window_start"), "event_type", "events",
-                    F.size("u").cast("bigint").alias("users"))
+    return g.select(F.col("all.start").alias("window_start"), "event_type", "events", "users")
+
+
+def stream_new_countries(events: DataFrame, history: DataFrame) -> DataFrame:
+    """Sessions of known readers from a country that is new to the reader.
+
+    ``history`` holds earlier events.  Countries compare without surrounding spaces
+    and case.  A session appears once for each record; the sink keeps one.
+    """
+    country = F.translate(F.trim("country"), "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ").alias("country")
+    used = history.select("user_id", country).where("user_id is not null and country is not null").distinct()
+    known = used.groupBy("user_id").agg(F.count(F.lit(1)).alias("known_countries"))
+    seen = events.select("user_id", "session_id", country).where("session_id is not null and country is not null")
+    marked = used.select("user_id", "country", F.lit(True).alias("used"))
+    return seen.join(known, "user_id").join(marked, ["user_id", "country"], "left").where("used is null").select(
+        "user_id", "session_id", "country", "known_countries")
 
 
 def stream_dedupe_events(events: DataFrame, watermark: str = "30 days") -> DataFrame:

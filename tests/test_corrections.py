@@ -69,5 +69,5 @@ def test_coreading_counts_each_pair_once(spark, parts):
     for a, b in combinations(sorted(readers), 2):
         if shared := len(readers[a] & readers[b]):
             expected[a, b] = expected[b, a] = (shared, shared / len(readers[a] | readers[b]))
-    rows = title_coreading_similarity(df, k=20, partitions=parts).collect()
+    rows = title_coreading_similarity(df.repartition(parts), k=20).collect()
     assert {(r.webtoon_id, r.other_title): (r.shared_readers, r.similarity) for r in rows} == expected and len(rows) == len(expected)

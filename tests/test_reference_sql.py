@@ -6,7 +6,7 @@ import math
 import duckdb
 import pytest
 
-from panelflow.plans import reading, topic
+from panelflow.plans import reading, streams, topic
 
 TABLES = ["event_log", "messages", "delivery_receipts", "checkpoint_offsets", "draft_reads"]
 
@@ -14,7 +14,7 @@ CASES = [
     ("delivery_counts", topic.delivery_counts, topic.DELIVERY_COUNTS_SQL),
     ("delivery_failure_summary", topic.delivery_failure_summary, topic.DELIVERY_FAILURE_SUMMARY_SQL),
     ("receipt_reconciliation", topic.receipt_reconciliation, topic.RECEIPT_RECONCILIATION_SQL),
-    ("restart_pending_messages", topic.restart_pending_messages, topic.RESTART_PENDING_MESSAGES_SQL),
+    ("restart_pending_messages", streams.restart_pending_messages, streams.RESTART_PENDING_MESSAGES_SQL),
     ("offset_gap_report", topic.offset_gap_report, topic.OFFSET_GAP_REPORT_SQL),
     ("sink_duplicate_rows", reading.sink_duplicate_rows, reading.SINK_DUPLICATE_ROWS_SQL),
     ("hourly_event_volume", reading.hourly_event_volume, reading.HOURLY_EVENT_VOLUME_SQL),
