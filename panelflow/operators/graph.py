@@ -40,7 +40,7 @@ def title_transitions(reads: DataFrame) -> DataFrame:
     )
 
 
-def title_transition_rank(reads: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, unroll: int = 10) -> DataFrame:
+def title_transition_rank(reads: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, unroll: int = 4) -> DataFrame:
     """PageRank over the title transition graph (self-loops left out).
 
     Titles that nothing follows spread their score evenly over all titles.  That only

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelflow.functions.timefmt import seconds_between
 from panelflow.operators.events import stage_rank
 from panelflow.operators.ordered import previous_in_order, running_sums, time_bucket
+from panelflow.session import written_once
 
 SESSION_ATTRIBUTES = ["referrer", "device_type", "app_version", "country"]
 
@@ -107,6 +108,7 @@ def sessionize(usable: DataFrame, gap_seconds: int = 30 * 60, bucket_seconds: in
 
 def session_gap_sensitivity(usable: DataFrame, gaps_minutes=(5, 10, 20, 30, 45, 60), bucket_seconds: int = 60):
     """Inferred session counts per inactivity gap, against the stored session ids."""
+    usable = written_once(usable.select("user_id", "session_id", "event_ts").distinct(), "times")
     times = usable.select("user_id", "event_ts").distinct()
     flags = {f"__new_{g}": g * 60 for g in gaps_minutes}
     d = _gap_flags(times, flags, bucket_seconds)
@@ -114,11 +116,10 @@ def session_gap_sensitivity(usable: DataFrame, gaps_minutes=(5, 10, 20, 30, 45,
         d, ["user_id"], ["event_ts"], {f"__no_{g}": f"__new_{g}" for g in gaps_minutes},
         time_bucket("event_ts", bucket_seconds),
     )
+    d = written_once(d.select("user_id", "event_ts", *flags, *[f"__no_{g}" for g in gaps_minutes]), "gaps")
     inferred = d.agg(*[F.sum(f"__new_{g}").alias(f"i{g}") for g in gaps_minutes])
     stored = (
-        usable.select("user_id", "session_id", "event_ts")
-        .distinct()
-        .join(d.select("user_id", "event_ts", *[f"__no_{g}" for g in gaps_minutes]), ["user_id", "event_ts"])
+        usable.join(d, ["user_id", "event_ts"])
         .groupBy("user_id", "session_id")
         .agg(*[(F.min(f"__no_{g}") != F.max(f"__no_{g}")).alias(f"s{g}") for g in gaps_minutes])
         .agg(F.count(F.lit(1)).alias("stored"), *[F.count_if(f"s{g}").alias(f"s{g}") for g in gaps_minutes])

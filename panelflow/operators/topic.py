@@ -10,6 +10,7 @@ from panelflow.functions.payload import inspect_payload
 from panelflow.functions.timefmt import event_time, seconds_between
 from panelflow.operators.ordered import previous_in_order
 from panelflow.schema import EVENT_FIELDS
+from panelflow.session import written_once
 
 
 def distinct_records(messages: DataFrame) -> DataFrame:
@@ -189,6 +190,7 @@ def nearest_rank_percentiles(df: DataFrame, group: list[str], value: str, ps: di
 def ingest_lag_profile(messages: DataFrame) -> DataFrame:
     p = _parsed(messages).withColumn("event_ts", event_time("timestamp")).where(F.col("event_ts").isNotNull())
     p = p.select(F.date_trunc("hour", "record_ts").alias("hour"), seconds_between("record_ts", "event_ts").alias("lag"))
+    p = written_once(p, "lags")
     basic = p.groupBy("hour").agg(F.count(F.lit(1)).alias("records"), F.max("lag").alias("max_lag"))
     pct = nearest_rank_percentiles(p, ["hour"], "lag", {"p50_lag": 0.5, "p99_lag": 0.99}, coarse_width=60.0)
     return basic.join(pct, "hour").select("hour", "records", "p50_lag", "p99_lag", "max_lag")

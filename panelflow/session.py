@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -35,6 +35,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def written_once(rows: DataFrame, name: str) -> DataFrame:
+    """The same rows read back from the work folder, for plans that use them several times.
+
+    Unlike ``checkpoint()``, this computes them only once.
+    """
+    path = work_dir(rows.sparkSession, name) + "/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` usable, as :func:`work_dir` does."""
     if not spark.sparkContext.getCheckpointDir():

@@ -107,7 +107,7 @@ def test_nearest_rank_percentiles_are_exact(spark):
         assert got[g] == want
 
 
-def test_pagerank_local_and_distributed_agree(spark):
+def test_title_ranks_do_not_depend_on_checkpoints(spark):
     from panelflow.operators.graph import title_transition_rank
 
     rnd = random.Random(4)
@@ -117,7 +117,7 @@ def test_pagerank_local_and_distributed_agree(spark):
             rows.append(("u", f"s{s}", i + 1, f"t{rnd.choice([1, 1, 2, 3, 4, 5, 6])}"))
     rows.append(("u", "lone", 1, "t9"))
     reads = spark.createDataFrame(rows, "user_id string, session_id string, episode_index_in_session int, webtoon_id string")
-    local = {r.webtoon_id: r.score for r in title_transition_rank(reads).collect()}
-    spread = {r.webtoon_id: r.score for r in title_transition_rank(reads, local_edge_limit=0, unroll=25).collect()}
-    assert set(local) == set(spread) and abs(sum(local.values()) - 1) < 1e-9
-    assert all(abs(local[t] - spread[t]) < 1e-8 for t in local)
+    often = {r.webtoon_id: r.score for r in title_transition_rank(reads).collect()}
+    spread = {r.webtoon_id: r.score for r in title_transition_rank(reads, unroll=25).collect()}
+    assert set(often) == set(spread) and abs(sum(often.values()) - 1) < 1e-9
+    assert all(abs(often[t] - spread[t]) < 1e-8 for t in often)
