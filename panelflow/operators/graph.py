@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelflow.operators.components import connected_components
-from panelflow.session import ensure_checkpoint_dir
+from panelflow.session import ensure_checkpoint_dir, written_once
 
 
 def identity_components(usable: DataFrame) -> DataFrame:
@@ -49,6 +49,8 @@ def title_transition_rank(reads: DataFrame, damping: float = 0.85, tolerance: fl
     more than ``tolerance``; each step shrinks the change at least by ``damping``.
     """
     ensure_checkpoint_dir(reads.sparkSession)
+    used = ["user_id", "session_id", "episode_index_in_session", "webtoon_id"]
+    reads = written_once(reads.select(*used), "title_reads")
     edges = title_transitions(reads).where(F.col("from_title") != F.col("to_title"))
     out = edges.groupBy("from_title").agg(F.sum("transitions").alias("total"))
     links = edges.join(out, "from_title").select(
