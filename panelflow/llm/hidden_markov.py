@@ -91,49 +91,63 @@ def first_guess(vocabulary: Vocabulary, states: int, seed: int = 7) -> HiddenMar
     return HiddenMarkovModel(np.full(states, 1 / states), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=1, keepdims=True))
 
 
-def forward(model: HiddenMarkovModel, symbols: np.ndarray, lengths: np.ndarray, keep: bool = False):
-    """Scaled forward recursion over many sequences at once.
+def by_step(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Layout that puts the sequences' first symbols side by side, then their second ones, and so on.
 
-    ``symbols`` holds the sequences one after the other.  Returns the natural log
-    likelihood of each; with ``keep`` also the scaled states, scales and layout
-    that the backward recursion needs.
+    Returns (sequences from the longest on, places, ranks, bounds): entry i of the
+    layout is the symbol at ``places[i]`` and belongs to the sequence at
+    ``ranks[i]``; step t lies between ``bounds[t]`` and ``bounds[t + 1]``.
     """
     order = np.argsort(-lengths, kind="stable")
     length, start = lengths[order], (np.cumsum(lengths) - lengths)[order]
-    steps = int(length[0]) if len(length) else 0
-    active = len(length) - np.searchsorted(length[::-1], np.arange(steps), side="right")
-    emit = np.ascontiguousarray(model.emit.T)
-    alpha = np.empty((len(symbols), len(model.start))) if keep else None
-    scale = np.empty(len(symbols))
-    state = np.broadcast_to(model.start, (len(length), len(model.start)))
-    for t in range(steps):
-        n = active[t]
-        at = start[:n] + t
-        state = (state[:n] if t == 0 else state[:n] @ model.move) * emit[symbols[at]]
-        s = state.sum(axis=1)
-        state = state / s[:, None]
-        scale[at] = s
-        if keep:
-            alpha[at] = state
-    likelihood = np.add.reduceat(np.log(scale), np.cumsum(lengths) - lengths) if len(lengths) else np.zeros(0)
-    return (likelihood, alpha, scale, (start, active)) if keep else likelihood
+    steps = np.arange(int(length[0]) if len(length) else 0)
+    active = len(length) - np.searchsorted(length[::-1], steps, side="right")
+    bounds = np.concatenate([[0], np.cumsum(active)])
+    ranks = np.arange(bounds[-1]) - np.repeat(bounds[:-1], active)
+    return order, start[ranks] + np.repeat(steps, active), ranks, bounds
+
+
+def _forward(model: HiddenMarkovModel, emitted: np.ndarray, bounds: np.ndarray, alpha: np.ndarray | None = None) -> np.ndarray:
+    """The scale of every entry, from its emission in each state; ``alpha`` receives the scaled states."""
+    scale, ones, state = np.empty(len(emitted)), np.ones(len(model.start)), model.start
+    for t, (lo, hi) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
+        state = (state[:hi - lo] @ model.move if t else state) * emitted[lo:hi]
+        s = np.dot(state, ones, out=scale[lo:hi])
+        state /= s[:, None]
+        if alpha is not None:
+            alpha[lo:hi] = state
+    return scale
+
+
+def forward(model: HiddenMarkovModel, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Natural log likelihood of each sequence, by the scaled forward recursion over all of them at once.
+
+    ``symbols`` holds the sequences one after the other.
+    """
+    order, places, ranks, bounds = by_step(lengths)
+    scale = _forward(model, np.ascontiguousarray(model.emit.T)[symbols[places]], bounds)
+    likelihood = np.empty(len(lengths))
+    likelihood[order] = np.bincount(ranks, np.log(scale), len(lengths))
+    return likelihood
 
 
 def expected_counts(model: HiddenMarkovModel, symbols: np.ndarray, lengths: np.ndarray):
     """Baum-Welch counts (first states, moves, emissions) of the sequences, by forward-backward."""
-    _, alpha, scale, (start, active) = forward(model, symbols, lengths, keep=True)
-    k = len(model.start)
-    emit = np.ascontiguousarray(model.emit.T)
+    _, places, _, bounds = by_step(lengths)
+    symbols, k = symbols[places], len(model.start)
+    emitted = np.ascontiguousarray(model.emit.T)[symbols]
+    alpha = np.empty_like(emitted)
+    emitted /= _forward(model, emitted, bounds, alpha)[:, None]
     moves, beta = np.zeros((k, k)), np.ones((len(lengths), k))
-    for t in range(len(active) - 1, -1, -1):
-        n = active[t]
-        at = start[:n] + t
-        ahead = beta[:n] * emit[symbols[at]] / scale[at][:, None]
-        alpha[at] *= beta[:n]
+    for t in range(len(bounds) - 2, -1, -1):
+        lo, hi = bounds[t], bounds[t + 1]
+        ahead = beta[:hi - lo] * emitted[lo:hi]
+        alpha[lo:hi] *= beta[:hi - lo]
         if t:
-            moves += alpha[at - 1].T @ ahead
-            beta[:n] = ahead @ model.move.T
-    first = alpha[np.cumsum(lengths) - lengths].sum(axis=0)
+            before = bounds[t - 1]
+            moves += alpha[before:before + hi - lo].T @ ahead
+            beta[:hi - lo] = ahead @ model.move.T
+    first = alpha[:len(lengths)].sum(axis=0)
     return first, moves * model.move, np.stack([np.bincount(symbols, alpha[:, i], model.emit.shape[1]) for i in range(k)])
 
 
