@@ -78,7 +78,7 @@ def _earliest_non_null(col: str) -> Column:
     return F.min(F.when(F.col(col).isNotNull(), F.struct(F.col("event_ts"), F.col(col).alias("v"))))["v"]
 
 
-def read_facts(usable: DataFrame) -> DataFrame:
+def read_facts(usable: DataFrame, session_columns: tuple[str, ...] = ()) -> DataFrame:
     """One row per read (user_id, session_id, episode_index_in_session).
 
     Stage times are the earliest of each stage; the closing row is the
@@ -87,11 +87,12 @@ def read_facts(usable: DataFrame) -> DataFrame:
     then duration, then ids.  Besides the read columns it carries the read's
     earliest non-null returning and thumbnail flags and its smallest signup
     date.  Only minima are taken, so repeated rows need no de-duplication.
+    ``session_columns`` are kept; they must be the same on all rows of a session.
     """
     typed = usable.where(F.col("event_type").isin(EVENT_TYPES) & F.col("episode_index_in_session").isNotNull())
     row = _row(*_TIE)
     et = F.col("event_type")
-    g = typed.groupBy(*READ_KEY).agg(
+    g = typed.groupBy(*READ_KEY, *session_columns).agg(
         F.min(F.when(et == "enter", F.col("event_ts"))).alias("enter_ts"),
         F.min(F.when(et == "scroll", F.col("event_ts"))).alias("scroll_ts"),
         F.min(F.when(et.isin("complete", "exit"), row)).alias("close"),
@@ -116,6 +117,7 @@ def read_facts(usable: DataFrame) -> DataFrame:
         "is_returning_episode",
         "thumbnail_clicked",
         "signup_date",
+        *session_columns,
     )
 
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelflow.functions.timefmt import seconds_between
-from panelflow.operators.events import stage_rank
+from panelflow.operators.events import read_facts, stage_rank
 from panelflow.operators.ordered import previous_in_order, running_sums, time_bucket
 from panelflow.session import written_once
 
@@ -19,22 +19,29 @@ def session_attributes(usable: DataFrame, key: str = "session_id") -> DataFrame:
     The value of the earliest row where the field is set; ties in time take
     the smallest value.  Stored text is kept as it is.
     """
-    return usable.groupBy(key).agg(
-        *[
-            F.min(F.when(F.col(a).isNotNull(), F.struct(F.col("event_ts"), F.col(a).alias("v"))))["v"].alias(a)
-            for a in SESSION_ATTRIBUTES
-        ]
-    )
+    return usable.groupBy(key).agg(*[_first_set(a)["v"].alias(a) for a in SESSION_ATTRIBUTES])
+
 
+def _first_set(column: str) -> Column:
+    return F.min(F.when(F.col(column).isNotNull(), F.struct("event_ts", F.col(column).alias("v"))))
 
-def reads_with_attributes(reads: DataFrame, attributes: DataFrame) -> DataFrame:
-    """Give every read its session's attributes."""
-    return reads.join(attributes, on="session_id", how="left")
 
+def reads_with_attributes(usable: DataFrame) -> DataFrame:
+    """Every read with the attributes of its session, as :func:`session_attributes` gives them.
+
+    The events are shuffled by session once, which serves both.
+    """
+    session = Window.partitionBy("session_id")
+    return read_facts(
+        usable.withColumns({a: _first_set(a).over(session)["v"] for a in SESSION_ATTRIBUTES}), tuple(SESSION_ATTRIBUTES))
 
-def session_summary(reads: DataFrame, attributes: DataFrame) -> DataFrame:
-    """Per (user_id, session_id): attributes, span, reads, completions, titles, times."""
-    s = reads.groupBy("user_id", "session_id").agg(
+
+def session_summary(attributed: DataFrame) -> DataFrame:
+    """Per (user_id, session_id): attributes, span, reads, completions, titles, times.
+
+    ``attributed`` comes from :func:`reads_with_attributes`.
+    """
+    s = attributed.groupBy("user_id", "session_id", *SESSION_ATTRIBUTES).agg(
         F.least(F.min("enter_ts"), F.min("end_ts")).alias("start_ts"),
         F.greatest(F.max("enter_ts"), F.max("end_ts")).alias("end_ts"),
         F.count(F.lit(1)).alias("reads"),
@@ -42,7 +49,6 @@ def session_summary(reads: DataFrame, attributes: DataFrame) -> DataFrame:
         F.count_distinct("webtoon_id").alias("titles"),
         F.coalesce(F.sum("duration"), F.lit(0)).cast("bigint").alias("reading_seconds"),
     )
-    s = s.join(attributes, on="session_id", how="left")
     return s.select(
         "user_id", "session_id", *SESSION_ATTRIBUTES, "start_ts", "end_ts", "reads", "completions", "titles",
         "reading_seconds", seconds_between("end_ts", "start_ts").alias("elapsed_seconds"),

@@ -34,8 +34,8 @@ def attributes(spark, tables_dir) -> DataFrame:
 
 def attributed_reads(spark, tables_dir) -> DataFrame:
     """Reads with their session's referrer, device, version and country."""
-    return reads_with_attributes(reads(spark, tables_dir), attributes(spark, tables_dir))
+    return reads_with_attributes(usable(spark, tables_dir))
 
 
 def sessions(spark, tables_dir) -> DataFrame:
-    return session_summary(reads(spark, tables_dir), attributes(spark, tables_dir))
+    return session_summary(attributed_reads(spark, tables_dir))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from panelflow.operators import quality
 from panelflow.operators.events import classify_outcome, collapse_reads, expand_reads, read_facts, usable_events
-from panelflow.operators.sessions import previous_visit_date, session_attributes, session_summary
+from panelflow.operators.sessions import previous_visit_date, reads_with_attributes, session_attributes, session_summary
 from tests.helpers import event, events_df, golden
 
 
@@ -16,7 +16,7 @@ def _reads(spark, rows):
 def test_golden_history_reads_and_sessions(spark):
     ev = usable_events(events_df(spark, golden(spark)))
     reads = read_facts(ev)
-    s = {r.session_id: r for r in session_summary(reads, session_attributes(ev)).collect()}
+    s = {r.session_id: r for r in session_summary(reads_with_attributes(ev)).collect()}
     assert s["a"].reads == 1 and s["a"].completions == 1
     assert s["b"].completions == 0
     assert s["a"].reading_seconds + s["b"].reading_seconds == 210
