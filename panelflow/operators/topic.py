@@ -217,36 +217,3 @@ def schema_drift_keys(messages: DataFrame, known=EVENT_FIELDS) -> DataFrame:
     return k.groupBy("key_name").agg(
         F.count(F.lit(1)).alias("records"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")
     )
-
-
-def late_drop_counts(messages: DataFrame, checkpoints: DataFrame,
-                     delays_seconds=(600, 3600, 6 * 3600, 24 * 3600, 3 * 24 * 3600)) -> DataFrame:
-    """Records each candidate watermark delay would drop, per micro-batch of the stream.
-
-    Records are assigned to the batches of the stream's offset log.  A
-    batch's watermark is the largest event time of all earlier batches minus
-    the delay, and a record at or below it is dropped as late, as Spark does.
-    The running maximum runs over one row per batch, not over records.
-    """
-    batches = checkpoints.dropDuplicates(["batch_id", "topic", "partition"]).select(
-        "batch_id", "topic", "partition", "start_offset", "end_offset"
-    )
-    recs = _parsed(messages).withColumn("event_ts", event_time("timestamp"))
-    covered = offset_ranges_join(recs.select(*COORDINATES, "event_ts"), batches)
-    per_batch = covered.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.max("event_ts").alias("max_event_ts"),
-    )
-    earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    per_batch = per_batch.withColumn("seen_max", F.max("max_event_ts").over(earlier))
-    delays = F.explode(F.array(*[F.lit(d) for d in delays_seconds])).alias("delay_seconds")
-    marks = per_batch.select("batch_id", "records", "seen_max", delays).withColumn(
-        "watermark", F.col("seen_max") - F.make_dt_interval(secs=F.col("delay_seconds"))
-    )
-    dropped = covered.join(marks.select("batch_id", "delay_seconds", "watermark"), "batch_id").where(
-        F.col("event_ts").isNotNull() & (F.col("event_ts") <= F.col("watermark"))
-    ).groupBy("batch_id", "delay_seconds").agg(F.count(F.lit(1)).alias("dropped"))
-    out = marks.join(dropped, ["batch_id", "delay_seconds"], "left")
-    return out.select(
-        "batch_id", "delay_seconds", "records", "watermark", F.coalesce("dropped", F.lit(0)).alias("dropped")
-    )

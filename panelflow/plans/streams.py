@@ -17,13 +17,16 @@ from panelflow.functions.codec import COORDINATES
 from panelflow.operators.topic import pending_records
 from panelflow.schema import EVENT_FIELDS, MESSAGE_SCHEMA
 from panelflow.session import use_utc, work_dir
-from panelflow.sources.sinks import new_rows_writer, parquet_batch_writer
+from panelflow.sources.sinks import new_rows_writer, parquet_batch_writer, write_in_order
 from panelflow.sources.tables import read_messages, read_or_empty, read_table, table_path
 from panelflow.streaming import stateful
 from panelflow.streaming.ingest import (
     ingest_pipeline, ingest_with_quarantine as quarantine_job, microbatch_append, parse_stream,
+    reprocess_quarantine as repair_job,
 )
+from panelflow.streaming.lateness import count_late_drops, late_drops
 
+QUARANTINE = "topic string, partition int, offset bigint, payload string, ingest_batch bigint"
 FLUSH_USER = "__flush__"
 FLUSH_TIME = "9000-01-01T00:00:00"
 
@@ -140,9 +143,7 @@ def ingest_stream_to_table(spark, tables_dir) -> DataFrame:
     return spark.read.parquet(f"{run}/events").select(*EVENT_FIELDS)
 
 
-def ingest_with_quarantine(spark, tables_dir) -> DataFrame:
-    """Quarantining ingest; returns every distinct record with its verdict."""
-    run = work_dir(spark, "quarantine")
+def _quarantined(spark, tables_dir, run: str) -> None:
     use_utc(spark)
     topic = read_messages(spark, "parquet", {"path": table_path(tables_dir, "messages")})
     q = quarantine_job(
@@ -150,6 +151,20 @@ def ingest_with_quarantine(spark, tables_dir) -> DataFrame:
         f"{run}/written", f"{run}/checkpoint", {"availableNow": True},
     )
     q.awaitTermination()
+
+
+def reprocess_quarantine(spark, tables_dir, target: str | None = None) -> DataFrame:
+    """Return rejected records to the event table where only their form was wrong; gives all of them with the outcome."""
+    run = target or work_dir(spark, "reprocessed")
+    _quarantined(spark, tables_dir, run)
+    rejected = read_or_empty(spark, f"{run}/quarantine", QUARANTINE)
+    return repair_job(rejected, f"{run}/events", f"{run}/unrepaired")
+
+
+def ingest_with_quarantine(spark, tables_dir) -> DataFrame:
+    """Quarantining ingest; returns every distinct record with its verdict."""
+    run = work_dir(spark, "quarantine")
+    _quarantined(spark, tables_dir, run)
     parsed = "topic string, partition int, offset bigint, session_id string, event_type string, timestamp string"
     accepted = read_or_empty(spark, f"{run}/events", parsed).select(
         "topic", "partition", "offset", F.lit(True).alias("accepted"),
@@ -162,6 +177,24 @@ def ingest_with_quarantine(spark, tables_dir) -> DataFrame:
     return accepted.unionByName(rejected)
 
 
+def stream_late_drop_count(spark, tables_dir, delays=("1 hour", "1 day", "3 days"), slices: int = 12, files: int = 4) -> DataFrame:
+    """Records that a stream drops as late, per watermark delay and micro-batch.
+
+    The export is replayed in order of arrival, one span of time per micro-batch;
+    ``files`` sets how many files a span is written as and read from.
+    """
+    run = work_dir(spark, "late_drops")
+    use_utc(spark)
+    write_in_order(read_table(spark, tables_dir, "messages"), "timestamp", f"{run}/replay", slices, files)
+    started = []
+    for n, delay in enumerate(delays):
+        topic = read_messages(spark, "parquet", {"path": f"{run}/replay", "maxFilesPerTrigger": str(files)})
+        started.append((delay, count_late_drops(parse_stream(topic, COORDINATES), delay, f"{run}/checkpoint-{n}")))
+    rows = [(delay, *row) for delay, query in started for row in late_drops(query)]
+    return spark.createDataFrame(rows, "delay string, batch_id long, records long, watermark string, dropped long").withColumn(
+        "watermark", F.to_timestamp("watermark"))
+
+
 # Reference SQL (DuckDB, tables registered as views by name).
 RESTART_PENDING_MESSAGES_SQL = """
 WITH resume AS (SELECT topic, "partition", coalesce(max(end_offset) FILTER (WHERE committed), 0) AS resume_offset

@@ -75,10 +75,6 @@ def schema_drift_keys(spark, tables_dir) -> DataFrame:
     return topic.schema_drift_keys(_messages(spark, tables_dir))
 
 
-def stream_late_drop_count(spark, tables_dir) -> DataFrame:
-    return topic.late_drop_counts(_messages(spark, tables_dir), _checkpoints(spark, tables_dir))
-
-
 def reconcile_messages_with_log(spark, tables_dir) -> DataFrame:
     ev = keyed_events(stored_events(spark, tables_dir).unionByName(topic_events(spark, tables_dir)))
     per_key = ev.groupBy(*EVENT_KEY).agg(

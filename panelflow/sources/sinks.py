@@ -80,3 +80,17 @@ def write_partitioned(df: DataFrame, path: str, column: str, replace_present_onl
     if replace_present_only:
         w = w.option("partitionOverwriteMode", "dynamic")
     w.parquet(path)
+
+
+def write_in_order(df: DataFrame, time_column: str, path: str, slices: int, files: int) -> None:
+    """Write ``slices`` spans of time one after the other, each as ``files`` files, for a file stream to read in that order."""
+    at = F.unix_micros(time_column)
+    first, last = df.agg(F.min(at), F.max(at)).first()
+    if first is None:
+        df.limit(0).write.parquet(path)
+        return
+    width = (last - first) // slices + 1
+    for n in range(slices):
+        low = F.timestamp_micros(F.lit(first + n * width))
+        part = df.where((F.col(time_column) >= low) & (F.col(time_column) < F.timestamp_micros(F.lit(first + (n + 1) * width))))
+        part.repartition(files).write.mode("append").parquet(path)

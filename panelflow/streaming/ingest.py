@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelflow.functions.codec import COORDINATES, decode_payload, flatten_event, parse_event_json
+from panelflow.functions.repair import repaired_event
 from panelflow.operators.quality import broken_rules
-from panelflow.sources.sinks import parquet_batch_writer
+from panelflow.schema import EVENT_FIELDS
+from panelflow.sources.sinks import parquet_batch_writer, write_partitioned
+from panelflow.sources.stored import replace_table
 from panelflow.sources.tables import read_or_empty
 
 
@@ -93,3 +96,24 @@ def ingest_with_quarantine(messages: DataFrame, accepted_writer, rejected_writer
             fresh.unpersist()
 
     return microbatch_append(quarantine_split(messages), write, checkpoint, trigger)
+
+
+def reprocess_quarantine(quarantine: DataFrame, events_path: str, left_path: str) -> DataFrame:
+    """Repair quarantined records and append those without a broken rule to the event table.
+
+    ``quarantine`` is the table that :func:`ingest_with_quarantine` writes.  The
+    others are kept in ``left_path`` with the rules they still break.  Records
+    repaired from micro-batch n form batch -1 - n of the event table, so a
+    repeated run replaces its own rows.  Returns all records with their fields.
+    """
+    fields = quarantine.select(*COORDINATES, "payload", "ingest_batch", repaired_event(F.col("payload")).alias("event"))
+    checked = fields.select(*COORDINATES, "payload", "ingest_batch", "event.*").withColumn("rules", broken_rules())
+    repaired = F.size("rules") == 0
+    fixed = checked.where(repaired).select(*COORDINATES, *EVENT_FIELDS, (-1 - F.col("ingest_batch")).alias("ingest_batch"))
+    write_partitioned(fixed, events_path, "ingest_batch")
+    left = replace_table(checked.where(~repaired).drop("ingest_batch"), left_path)
+    stored = read_or_empty(quarantine.sparkSession, events_path, fixed.schema).where("ingest_batch < 0")
+    columns = [*COORDINATES, "repaired", "rules", *EVENT_FIELDS]
+    none = F.array().cast("array<string>")
+    return stored.withColumns({"repaired": F.lit(True), "rules": none}).select(*columns).unionByName(
+        left.withColumn("repaired", F.lit(False)).select(*columns))
