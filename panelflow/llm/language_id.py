@@ -16,8 +16,6 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelflow.llm.common import share_of_rows
-
 UNDETERMINED = "und"
 LETTERS = regex.compile(r"\p{L}+")
 
