@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelflow.functions.codec import COORDINATES, decode_payload, parse_messages as parse
+from panelflow.functions.codec import decode_payload, parse_messages as parse
 from panelflow.functions.timefmt import event_time
 from panelflow.operators import topic
 from panelflow.operators.topic import distinct_records

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from panelflow.operators import quality
 from panelflow.operators.events import classify_outcome, collapse_reads, expand_reads, read_facts, usable_events
-from panelflow.operators.sessions import previous_visit_date, reads_with_attributes, session_attributes, session_summary
+from panelflow.operators.sessions import previous_visit_date, reads_with_attributes, session_summary
 from tests.helpers import event, events_df, golden
 
 

@@ -1,6 +1,5 @@
 import datetime as dt
 import json
-import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
