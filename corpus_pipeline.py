@@ -20,8 +20,13 @@ from panelflow.sources.tables import read_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
-    return docs.where(judge(F.col("text"))["kept"])
+    """Drop documents that fail the quality rules, and the lines that fail them from the others."""
+    # A generator is evaluated once, where a filter would judge every text again.
+    passed = F.explode(F.filter(F.array(judge(F.col("text"))), lambda m: m["kept"]))
+    clean = docs.select(F.struct("*").alias("doc"), passed.alias("judged"))
+    new = {"text": F.col("judged.clean_text"),
+           "n_chars": F.length("judged.clean_text").cast(docs.schema["n_chars"].dataType)}
+    return clean.select(*[new.get(c, F.col("doc").getField(c)).alias(c) for c in docs.columns])
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

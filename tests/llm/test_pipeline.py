@@ -19,6 +19,12 @@ def test_stages_keep_clean_documents_and_all_columns(spark, scratch):
     assert sorted(d for r in packed for d in r.doc_ids) == list(range(20))
 
 
+def test_kept_documents_lose_the_lines_that_fail_the_rules(spark):
+    texts = [prose(1, 120), prose(2, 120) + "\nHome | About us | Contact\nAll rights reserved.", "HOME | NEWS | SHOP\n" * 40]
+    rows = corpus_pipeline.quality_rules(spark, documents(spark, texts), "").orderBy("doc_id").collect()
+    assert [(r.doc_id, r.text, r.n_chars, r.row) for r in rows] == [(i, prose(i + 1, 120), len(prose(i + 1, 120)), "x") for i in range(2)]
+
+
 def test_no_documents(spark, scratch):
     documents(spark, []).write.parquet(scratch + "/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(scratch + "/benchmark.parquet")
