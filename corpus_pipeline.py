@@ -36,16 +36,31 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """(doc, row) with the rows of a stored table numbered as they are read, as a doc_id may be null or repeated."""
+    return docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"))
+
+
 def simhash_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each near-duplicate group."""
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(first, "doc_id", "left_semi").select(*docs.columns)
+    """Keep the first document of each near-duplicate group.
+
+    Documents are ordered by doc_id, null before all others, and then as they are
+    read.  Different texts with the same doc_id, or none, all stay.
+    """
+    rows = numbered(docs)
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text")).withColumnRenamed("doc_id", "row")
+    first = (
+        rows.select("row", "doc.doc_id").join(groups, "row")
+        .groupBy("component_id").agg(F.min(F.struct("doc_id", "row")).alias("first")).select("first.row")
+    )
+    return rows.join(first, "row", "left_semi").select("doc.*")
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold benchmark text."""
-    found = find_contamination(docs, read_table(spark, sf_dir, "benchmark")).where("contaminated").select("doc_id")
-    return docs.join(found, "doc_id", "left_anti")
+    """Drop documents that hold benchmark text, each row by its own text."""
+    rows = numbered(docs)
+    found = find_contamination(rows.select(F.col("row").alias("doc_id"), "doc.text"), read_table(spark, sf_dir, "benchmark"))
+    return rows.join(found.where("contaminated").select(F.col("doc_id").alias("row")), "row", "left_anti").select("doc.*")
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

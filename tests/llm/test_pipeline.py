@@ -25,6 +25,18 @@ def test_kept_documents_lose_the_lines_that_fail_the_rules(spark):
     assert [(r.doc_id, r.text, r.n_chars, r.row) for r in rows] == [(i, prose(i + 1, 120), len(prose(i + 1, 120)), "x") for i in range(2)]
 
 
+def test_null_and_repeated_ids_go_by_their_text(spark, scratch):
+    quoted = prose(9, 60)
+    ids = [None, None, 7, 7, 7, 8, None, 7]
+    texts = [prose(1, 120), prose(2, 120), prose(3, 120), prose(4, 120), prose(3, 120), prose(1, 120), quoted, quoted + " more"]
+    docs = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")
+    left = corpus_pipeline.simhash_dedup(spark, docs.limit(6), scratch).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in left) == sorted((i or 0, t) for i, t in zip(ids[:4], texts))
+    spark.createDataFrame([(1, quoted)], "item_id long, text string").write.parquet(scratch + "/benchmark.parquet")
+    left = corpus_pipeline.decontamination(spark, docs, scratch).collect()
+    assert sorted(r.text for r in left) == sorted(texts[:6])
+
+
 def test_no_documents(spark, scratch):
     documents(spark, []).write.parquet(scratch + "/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(scratch + "/benchmark.parquet")
