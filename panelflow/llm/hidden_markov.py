@@ -132,12 +132,13 @@ def forward(model: HiddenMarkovModel, symbols: np.ndarray, lengths: np.ndarray)
 
 
 def expected_counts(model: HiddenMarkovModel, symbols: np.ndarray, lengths: np.ndarray):
-    """Baum-Welch counts (first states, moves, emissions) of the sequences, by forward-backward."""
+    """Log likelihood and Baum-Welch counts (first states, moves, emissions) of the sequences, by forward-backward."""
     _, places, _, bounds = by_step(lengths)
     symbols, k = symbols[places], len(model.start)
     emitted = np.ascontiguousarray(model.emit.T)[symbols]
     alpha = np.empty_like(emitted)
-    emitted /= _forward(model, emitted, bounds, alpha)[:, None]
+    scale = _forward(model, emitted, bounds, alpha)
+    emitted /= scale[:, None]
     moves, beta = np.zeros((k, k)), np.ones((len(lengths), k))
     for t in range(len(bounds) - 2, -1, -1):
         lo, hi = bounds[t], bounds[t + 1]
@@ -148,7 +149,7 @@ def expected_counts(model: HiddenMarkovModel, symbols: np.ndarray, lengths: np.n
             moves += alpha[before:before + hi - lo].T @ ahead
             beta[:hi - lo] = ahead @ model.move.T
     first = alpha[:len(lengths)].sum(axis=0)
-    return first, moves * model.move, np.stack([np.bincount(symbols, alpha[:, i], model.emit.shape[1]) for i in range(k)])
+    return np.log(scale).sum(), first, moves * model.move, np.stack([np.bincount(symbols, alpha[:, i], model.emit.shape[1]) for i in range(k)])
 
 
 def _encode(texts, index: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, list[list[bytes]]]:
@@ -160,8 +161,8 @@ def _encode(texts, index: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, lis
     return symbols, lengths, words
 
 
-def reestimate(texts: DataFrame, vocabulary, model: HiddenMarkovModel, smoothing: float = 0.01) -> HiddenMarkovModel:
-    """One Baum-Welch step over all rows of ``texts`` (text binary).
+def reestimate(texts: DataFrame, vocabulary, model: HiddenMarkovModel, smoothing: float = 0.01) -> tuple[HiddenMarkovModel, float]:
+    """One Baum-Welch step over all rows of ``texts`` (text binary); also their log likelihood under ``model``.
 
     Each task sums the expected counts of what it reads; Spark adds the tasks'
     sums per symbol.  What returns is one row per symbol and state.
@@ -172,37 +173,50 @@ def reestimate(texts: DataFrame, vocabulary, model: HiddenMarkovModel, smoothing
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, index = shared.value, vocabulary.value.index()
-        sums = np.zeros((size + k + 1, k))
+        sums = np.zeros((size + k + 2, k))
         for batch in batches:
             for pdf in slices(batch, "text", 3_000_000):
                 symbols, lengths, _ = _encode(pdf["text"], index)
-                first, moves, emissions = expected_counts(current, symbols, lengths)
+                likelihood, first, moves, emissions = expected_counts(current, symbols, lengths)
                 sums[:size] += emissions.T
                 sums[size:size + k] += moves
                 sums[size + k] += first
+                sums[size + k + 1, 0] += likelihood
         at = np.flatnonzero(sums.any(axis=1))
         yield pd.DataFrame({"symbol": at.astype(np.int32), **{f"s{i}": sums[at, i].astype(np.float32) for i in range(k)}})
 
     columns = [f"s{i}" for i in range(k)]
     summed = texts.select("text").mapInPandas(run, "symbol int, " + ", ".join(f"{c} float" for c in columns))
     rows = summed.groupBy("symbol").agg(*[F.sum(c).alias(c) for c in columns]).toPandas()
-    total = np.zeros((size + k + 1, k))
+    total = np.zeros((size + k + 2, k))
     total[rows["symbol"].to_numpy(dtype=np.int64)] = rows[columns].to_numpy(dtype=float)
     counts = vocabulary.value.counts
     prior = np.append(counts, vocabulary.value.rare_mass) / (counts.sum() + vocabulary.value.rare_mass)
     emit = total[:size].T + smoothing * size * prior
     move, start = total[size:size + k] + smoothing, total[size + k] + smoothing
-    return HiddenMarkovModel(start / start.sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=1, keepdims=True))
+    better = HiddenMarkovModel(start / start.sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=1, keepdims=True))
+    return better, float(total[size + k + 1, 0])
+
+
+def fit(texts: DataFrame, vocabulary, model: HiddenMarkovModel, least_gain: float) -> HiddenMarkovModel:
+    """Baum-Welch steps over all rows of ``texts`` until one raises the log likelihood by ``least_gain`` a token or less."""
+    before = -np.inf
+    while True:
+        model, likelihood = reestimate(texts, vocabulary, model)
+        if likelihood - before <= least_gain * vocabulary.value.total:
+            return model
+        before = likelihood
 
 
 def score_texts(documents: DataFrame, training: DataFrame, states: int = 8, frequent: float = 2e-6,
-                first_texts: int = 2_000, first_steps: int = 10) -> DataFrame:
+                first_texts: int = 2_000, first_steps: int = 10, least_gain: float = 0.001) -> DataFrame:
     """Log10 probability of every text of ``documents`` under a model of ``training``.
 
     ``training`` and ``documents`` have (doc_id, text).  All training texts are
     counted.  Words with at least the share ``frequent`` of the tokens are symbols
     of their own.  The states start from ``first_steps`` Baum-Welch steps on about
-    ``first_texts`` texts; then one step over the whole corpus fits them.
+    ``first_texts`` texts; then steps over the whole corpus fit them, until one
+    raises the log likelihood by no more than ``least_gain`` a token.
 
     Columns: doc_id, n_tokens (words and one end), n_known (tokens seen in
     training), train_tokens, base_score (add-one unigram model), score (hidden
@@ -220,8 +234,8 @@ def score_texts(documents: DataFrame, training: DataFrame, states: int = 8, freq
     if n:
         sample = corpus.where(share_of_rows(F.col("doc_id"), min(1.0, first_texts / n))).checkpoint()
         for _ in range(first_steps):
-            model = reestimate(sample, vocabulary, model)
-        model = reestimate(corpus, vocabulary, model)
+            model, _ = reestimate(sample, vocabulary, model)
+        model = fit(corpus, vocabulary, model, least_gain)
     shared = spark.sparkContext.broadcast(model)
     unigram = np.log10(np.append(known.counts, 0) + 1.0)
     denominator = float(np.log10(known.total + known.distinct + 1))

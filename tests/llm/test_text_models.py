@@ -45,7 +45,7 @@ def test_forward_equals_the_sum_over_all_paths():
     model = hidden_markov.HiddenMarkovModel(part(3), part(3, 3), part(3, 5))
     sequences = [[0, 4, 2, 2], [1], [3, 3, 0]]
     got = hidden_markov.forward(model, np.concatenate(sequences), np.array([4, 1, 3]))
-    first, moves, emissions = hidden_markov.expected_counts(model, np.concatenate(sequences), np.array([4, 1, 3]))
+    likelihood, first, moves, emissions = hidden_markov.expected_counts(model, np.concatenate(sequences), np.array([4, 1, 3]))
     brute_moves = np.zeros((3, 3))
     for value, seq in zip(got, sequences):
         paths = {}
@@ -59,6 +59,7 @@ def test_forward_equals_the_sum_over_all_paths():
         for path, p in paths.items():
             for a, b in zip(path, path[1:]):
                 brute_moves[a, b] += p / total
+    assert math.isclose(likelihood, got.sum())
     assert np.allclose(moves, brute_moves) and math.isclose(first.sum(), 3) and math.isclose(emissions.sum(), 8)
 
 
@@ -78,6 +79,19 @@ def test_text_scores_against_a_plain_count(spark):
         assert r.score < 0
 
 
+def test_states_are_fitted_to_all_texts_until_the_likelihood_stops_rising(spark):
+    texts = documents(spark, [prose(i % 2, 60 + i, 12) for i in range(30)]).selectExpr("cast(text as binary) as text")
+    known = hidden_markov.frequent_words(hidden_markov.count_tokens(texts), 0.001)
+    vocabulary = spark.sparkContext.broadcast(known)
+    start = hidden_markov.first_guess(known, 2)
+    once, _ = hidden_markov.reestimate(texts, vocabulary, start)
+    fitted = hidden_markov.fit(texts, vocabulary, start, 0.001)
+    likelihood = lambda model: hidden_markov.reestimate(texts, vocabulary, model)
+    better, reached = likelihood(fitted)
+    assert reached > likelihood(once)[1]
+    assert likelihood(better)[1] - reached <= 0.001 * known.total
+
+
 def test_word_model_is_a_distribution(spark):
     docs = documents(spark, ["a b c a b", "a a d e", "b c f"])
     probes = documents(spark, ["a", "b", "c", "d", "e", "f", "unseen", ""])
