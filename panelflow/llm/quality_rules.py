@@ -33,32 +33,24 @@ def good_line(line: Column) -> Column:
     )
 
 
-def div(a: Column, b: Column) -> Column:
-    """Integral division of long numbers."""
-    return F.call_function("div", a, b)
-
-
 def repeated_words(words: Column) -> Column:
     """How many words lie in a three-word window that the text has twice or more.
 
-    Each window becomes a number made of its hash and its position.  Sorted, equal
-    windows are neighbours, so the count takes n log n steps in the text's length.
+    Each window becomes its hash and its position.  Sorted, equal windows are
+    neighbours, so the count takes n log n steps in the text's length.
     """
-    n = F.size(words).cast("long")
-    space = div(F.lit(2**63 - 1), n)
 
-    def code(i: Column) -> Column:
-        hashed = F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
-        return F.pmod(hashed, space) * n + i
+    def hashed(i: Column) -> Column:
+        return F.struct(F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)).alias("window"), i.alias("at"))
 
-    def covered(codes: Column) -> Column:
-        window = lambda i: div(F.get(codes, i), n)
-        again = F.filter(codes, lambda c, j: let(div(c, n), lambda w: (w == window(j - 1)) | (w == window(j + 1))))
-        return let(again, lambda found: F.size(F.array_distinct(F.concat(
-            *[F.transform(found, lambda c: c % n + k) for k in range(3)]))).cast("long"))
+    def covered(windows: Column) -> Column:
+        window = lambda i: F.get(windows, i)["window"]
+        found = F.filter(windows, lambda w, j: (w["window"] == window(j - 1)) | (w["window"] == window(j + 1)))
+        return let(found, lambda again: F.size(F.array_distinct(F.concat(
+            *[F.transform(again, lambda w: w["at"] + k) for k in range(3)]))).cast("long"))
 
-    codes = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), code))
-    return F.when(F.size(words) < 3, F.lit(0).cast("long")).otherwise(let(codes, covered))
+    windows = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), hashed))
+    return F.when(F.size(words) < 3, F.lit(0).cast("long")).otherwise(let(windows, covered))
 
 
 def judge(text: Column, min_words: int = 50, max_repeated: float = 0.5, max_lost: float = 0.3) -> Column:
