@@ -177,7 +177,8 @@ def ingest_with_quarantine(spark, tables_dir) -> DataFrame:
     return accepted.unionByName(rejected)
 
 
-def stream_late_drop_count(spark, tables_dir, delays=("1 hour", "1 day", "3 days"), slices: int = 12, files: int = 4) -> DataFrame:
+def stream_late_drop_count(spark, tables_dir, delays=("10 minutes", "1 hour", "6 hours", "1 day", "3 days"), slices: int = 12,
+                           files: int = 4) -> DataFrame:
     """Records that a stream drops as late, per watermark delay and micro-batch.
 
     The export is replayed in order of arrival, one span of time per micro-batch;

@@ -58,3 +58,6 @@ def test_late_drops_are_those_behind_the_watermark(spark, scratch):
     out = streams.stream_late_drop_count(spark, scratch, ("1 hour", "1 day"), slices=4, files=1)
     assert {r.delay: r.n for r in out.groupBy("delay").agg(F.sum("dropped").alias("n")).collect()} == {"1 hour": 1, "1 day": 0}
     assert out.agg(F.sum("records")).first()[0] == 8
+    out = streams.stream_late_drop_count(spark, scratch, slices=4, files=1)
+    assert {r.delay: r.n for r in out.groupBy("delay").agg(F.sum("dropped").alias("n")).collect()} == {
+        "10 minutes": 1, "1 hour": 1, "6 hours": 0, "1 day": 0, "3 days": 0}
