@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelflow.llm import (
     decontamination, hidden_markov, language_id, line_crf, line_dedup, packing, quality_rules, sharding, simhash, toxicity,
+    whitening,
 )
 from panelflow.llm.common import id_remainder, labelled_sample
 from panelflow.sources.tables import read_table
@@ -80,3 +81,9 @@ def document_shards(spark: SparkSession, tables_dir: str, shards: int = 40) -> D
     placed = sharding.assign_shards(
         read_table(spark, tables_dir, "documents"), sharding.even_tree(shards), sharding.even_tree(shards + 1))
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard", "region", "rack")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along its first four principal components; deviation is null if it exceeds a long."""
+    white = whitening.whiten(read_table(spark, tables_dir, "embeddings"))
+    return white.withColumn("deviation", F.col("deviation").try_cast("long"))
