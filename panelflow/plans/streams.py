@@ -19,7 +19,7 @@ from panelflow.schema import EVENT_FIELDS, MESSAGE_SCHEMA
 from panelflow.session import use_utc, work_dir
 from panelflow.sources.sinks import new_rows_writer, parquet_batch_writer, write_in_order
 from panelflow.sources.tables import read_messages, read_or_empty, read_table, table_path
-from panelflow.streaming import stateful
+from panelflow.streaming import keyed, stateful
 from panelflow.streaming.ingest import (
     ingest_pipeline, ingest_with_quarantine as quarantine_job, microbatch_append, parse_stream,
     reprocess_quarantine as repair_job,
@@ -42,7 +42,9 @@ def _sources(spark: SparkSession, tables_dir: str, run: str) -> tuple[DataFrame,
 
 def _write_flush(spark: SparkSession, flush_dir: str) -> None:
     payload = F.to_json(
-        F.struct(F.lit(FLUSH_USER).alias("user_id"), F.lit(FLUSH_TIME).alias("timestamp")),
+        F.struct(
+            F.lit(FLUSH_USER).alias("user_id"), F.lit(FLUSH_USER).alias("session_id"), F.lit(0).alias("episode_index_in_session"),
+            F.lit("scroll").alias("event_type"), F.lit(FLUSH_TIME).alias("timestamp")),
     )
     row = spark.range(1).select(
         F.lit(None).cast("binary").alias("key"), payload.cast("binary").alias("value"),
@@ -71,9 +73,15 @@ def _run_closing(spark, tables_dir, name, build) -> DataFrame:
 
 
 def stream_sessions(spark, tables_dir) -> DataFrame:
-    return _run_closing(spark, tables_dir, "stream_sessions", stateful.stream_sessions).where(
-        F.col("user_id") != FLUSH_USER
-    )
+    """Sessions of the topic's readers, each once it has closed."""
+    return _run_closing(spark, tables_dir, "stream_sessions", keyed.stream_sessions).where(F.col("user_id") != FLUSH_USER)
+
+
+def stream_unclosed_reads(spark, tables_dir) -> DataFrame:
+    """Reads of the topic whose closing event never came, neither there nor in the stored events."""
+    stored = read_table(spark, tables_dir, "event_log")
+    return _run_closing(spark, tables_dir, "unclosed_reads", lambda events: keyed.stream_unclosed_reads(events, stored)).where(
+        F.col("session_id") != FLUSH_USER)
 
 
 def stream_windowed_event_counts(spark, tables_dir) -> DataFrame:

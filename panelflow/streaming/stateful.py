@@ -1,4 +1,4 @@
-"""Stateful event streams: sessions, windowed counts, dedupe, running counts, reads.
+"""Stateful event streams: windowed counts, dedupe, running counts, reads.
 
 Inputs are parsed event streams (see :func:`panelflow.streaming.ingest.parse_stream`).
 Event-time operators drop records with no user or no real event time, keep
@@ -25,29 +25,6 @@ def timed_events(events: DataFrame, watermark: str) -> DataFrame:
     return ev.withWatermark("event_ts", watermark)
 
 
-def stream_sessions(events: DataFrame, watermark: str = "30 days", gap: str = "30 minutes") -> DataFrame:
-    """Closed sessions per user: a run of events at most ``gap`` apart.
-
-    Counts events (every record), and reads and completions as distinct
-    (session_id, index) among enter and complete records.
-    """
-    ev = timed_events(events, watermark)
-    read = F.struct("session_id", "episode_index_in_session")
-    g = ev.groupBy("user_id", F.session_window("event_ts", gap).alias("sw")).agg(
-        F.min("event_ts").alias("session_start"),
-        F.max("event_ts").alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
-        F.collect_set(F.when((F.col("event_type") == "enter") & F.col("session_id").isNotNull()
-                             & F.col("episode_index_in_session").isNotNull(), read)).alias("r"),
-        F.collect_set(F.when((F.col("event_type") == "complete") & F.col("session_id").isNotNull()
-                             & F.col("episode_index_in_session").isNotNull(), read)).alias("c"),
-    )
-    return g.select(
-        "user_id", "session_start", "session_end", "events",
-        F.size("r").cast("bigint").alias("reads"), F.size("c").cast("bigint").alias("completions"),
-    )
-
-
 def stream_windowed_event_counts(events: DataFrame, watermark: str = "30 days", width: str = "10 minutes"):
     """Events and distinct users per fixed event-time window and event type.
 

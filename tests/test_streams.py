@@ -10,7 +10,7 @@ from panelflow.operators.events import usable_events
 from panelflow.schema import EVENT_FIELDS, MESSAGE_SCHEMA
 from panelflow.sources.sinks import parquet_batch_writer
 from panelflow.sources.tables import read_messages
-from panelflow.streaming import stateful
+from panelflow.streaming import keyed, stateful
 from panelflow.streaming.ingest import ingest_pipeline, parse_stream
 from tests.helpers import BASE
 
@@ -69,7 +69,7 @@ def test_stream_sessions_close_once_and_match_batch_sessions(spark, scratch):
     payloads = [_payload(timestamp=t, event_type="enter", episode_index_in_session=i + 1) for i, t in enumerate(times)]
     payloads.append(payloads[0])  # a redelivered record counts as an event
     _write_records(spark, src, payloads)
-    out = stateful.stream_sessions(parse_stream(read_messages(spark, "parquet", {"path": src})), "1 hour")
+    out = keyed.stream_sessions(parse_stream(read_messages(spark, "parquet", {"path": src})), "1 hour")
     _run(spark, out, f"{scratch}/out", f"{scratch}/ckpt")
     assert spark.read.parquet(f"{scratch}/out").count() == 0
     _write_records(spark, src, [_payload(user_id="z", timestamp="2026-02-11T00:00:00")], start=10)
