@@ -75,24 +75,19 @@ _TIE = ("scroll_ratio", "duration", "webtoon_id", "episode_id", "event_type", "d
 
 
 def _earliest_non_null(col: str) -> Column:
-    return F.min(F.when(F.col(col).isNotNull(), F.struct(F.col("event_ts"), F.col(col).alias("v"))))["v"]
+    return F.min(F.when(F.col(col).isNotNull(), F.struct(F.col("event_ts"), F.col(col).alias("v"))))
 
 
-def read_facts(usable: DataFrame, session_columns: tuple[str, ...] = ()) -> DataFrame:
-    """One row per read (user_id, session_id, episode_index_in_session).
+def read_minima(usable: DataFrame, session_columns: tuple[str, ...] = ()) -> DataFrame:
+    """What :func:`finished_reads` needs of each read's events: nothing but minima.
 
-    Stage times are the earliest of each stage; the closing row is the
-    earliest complete or exit row, and the measures come from it or, without
-    one, from the earliest scroll row.  Ties in time go to the smallest ratio,
-    then duration, then ids.  Besides the read columns it carries the read's
-    earliest non-null returning and thumbnail flags and its smallest signup
-    date.  Only minima are taken, so repeated rows need no de-duplication.
-    ``session_columns`` are kept; they must be the same on all rows of a session.
+    So repeated rows need no de-duplication, and the minima of some events and of
+    later ones give those of all (:func:`merged_minima`).
     """
     typed = usable.where(F.col("event_type").isin(EVENT_TYPES) & F.col("episode_index_in_session").isNotNull())
     row = _row(*_TIE)
     et = F.col("event_type")
-    g = typed.groupBy(*READ_KEY, *session_columns).agg(
+    return typed.groupBy(*READ_KEY, *session_columns).agg(
         F.min(F.when(et == "enter", F.col("event_ts"))).alias("enter_ts"),
         F.min(F.when(et == "scroll", F.col("event_ts"))).alias("scroll_ts"),
         F.min(F.when(et.isin("complete", "exit"), row)).alias("close"),
@@ -102,8 +97,21 @@ def read_facts(usable: DataFrame, session_columns: tuple[str, ...] = ()) -> Data
         _earliest_non_null("thumbnail_clicked").alias("thumbnail_clicked"),
         F.min("signup_date").alias("signup_date"),
     )
+
+
+def merged_minima(minima: DataFrame) -> DataFrame:
+    """One row per read from rows of :func:`read_minima` over any parts of its events."""
+    return minima.groupBy(*READ_KEY).agg(*[F.min(c).alias(c) for c in minima.columns if c not in READ_KEY])
+
+
+def finished_reads(minima: DataFrame, session_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Reads from the minima of their events.
+
+    The measures come from the closing row or, without one, from the earliest scroll
+    row.
+    """
     measure = F.when(F.col("close").isNotNull(), F.col("close")).otherwise(F.col("scroll_row"))
-    return g.select(
+    return minima.select(
         *READ_KEY,
         F.col("first.webtoon_id").alias("webtoon_id"),
         F.col("first.episode_id").alias("episode_id"),
@@ -114,13 +122,25 @@ def read_facts(usable: DataFrame, session_columns: tuple[str, ...] = ()) -> Data
         measure["scroll_ratio"].alias("scroll_ratio"),
         measure["duration"].alias("duration"),
         measure["dropoff_position"].alias("dropoff_position"),
-        "is_returning_episode",
-        "thumbnail_clicked",
+        F.col("is_returning_episode.v").alias("is_returning_episode"),
+        F.col("thumbnail_clicked.v").alias("thumbnail_clicked"),
         "signup_date",
         *session_columns,
     )
 
 
+def read_facts(usable: DataFrame, session_columns: tuple[str, ...] = ()) -> DataFrame:
+    """One row per read (user_id, session_id, episode_index_in_session).
+
+    Stage times are the earliest of each stage; the closing row is the earliest
+    complete or exit row.  Ties in time go to the smallest ratio, then duration, then
+    ids.  Besides the read columns it carries the read's earliest non-null returning
+    and thumbnail flags and its smallest signup date.  ``session_columns`` are kept;
+    they must be the same on all rows of a session.
+    """
+    return finished_reads(read_minima(usable, session_columns), session_columns)
+
+
 READ_COLUMNS = [
     "user_id", "session_id", "episode_index_in_session", "webtoon_id", "episode_id", "enter_ts", "scroll_ts",
     "end_ts", "outcome", "scroll_ratio", "duration", "dropoff_position",

@@ -101,6 +101,14 @@ def resume_offsets(checkpoints: DataFrame) -> DataFrame:
     )
 
 
+def start_positions(checkpoints: DataFrame) -> dict[str, dict[int, int]]:
+    """The resume offsets by topic and partition; one number for each partition reaches the driver."""
+    positions: dict[str, dict[int, int]] = {}
+    for topic, partition, offset in resume_offsets(checkpoints).collect():
+        positions.setdefault(topic, {})[partition] = offset
+    return positions
+
+
 def pending_records(messages: DataFrame, checkpoints: DataFrame) -> DataFrame:
     """The records at or after their partition's resume offset, of a table or a stream."""
     j = messages.select(*COORDINATES, "timestamp").join(resume_offsets(checkpoints), ["topic", "partition"], "left")

@@ -33,17 +33,23 @@ def merge_events(events: DataFrame) -> DataFrame:
     return best.select(*[F.col("row." + f).alias(f) for f in EVENT_FIELDS], F.col("row.source").alias("source"))
 
 
-def erase_readers(events: DataFrame, user_ids: list[str]) -> DataFrame:
-    """The events left after erasing readers, repeated rows as often as before.
-
-    A row without a user goes too when its session occurs with an erased reader.
-    Only such rows are shuffled.
-    """
-    erased = F.col("user_id").isin(user_ids)
+def _of_readers(events: DataFrame, user_ids: list[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(rows with one of the users, other rows but those without a user, rows with a session alone)."""
+    named = F.coalesce(F.col("user_id").isin(user_ids), F.lit(False))
     nameless = F.col("user_id").isNull() & F.col("session_id").isNotNull()
-    sessions = events.where(erased).select("session_id").distinct()
-    kept = events.where(~nameless & ~F.coalesce(erased, F.lit(False)))
-    return kept.unionByName(events.where(nameless).join(sessions, "session_id", "left_anti"))
+    return events.where(named), events.where(~named & ~nameless), events.where(nameless)
+
+
+def events_of_readers(events: DataFrame, user_ids: list[str]) -> DataFrame:
+    """The rows of some readers; a row without a user is theirs when its session occurs with one of them."""
+    named, _, nameless = _of_readers(events, user_ids)
+    return named.unionByName(nameless.join(named.select("session_id").distinct(), "session_id", "left_semi"))
+
+
+def erase_readers(events: DataFrame, user_ids: list[str]) -> DataFrame:
+    """All other rows than :func:`events_of_readers`, repeated rows as often as before.  Only rows without a user are shuffled."""
+    named, others, nameless = _of_readers(events, user_ids)
+    return others.unionByName(nameless.join(named.select("session_id").distinct(), "session_id", "left_anti"))
 
 
 def lost_events(events: DataFrame) -> DataFrame:

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelflow.functions.timefmt import event_time
+from panelflow.operators.events import READ_COLUMNS, finished_reads, merged_minima, read_minima, usable_events
 from panelflow.operators.sessions import attribute_periods
-from panelflow.operators.upkeep import merge_events
-from panelflow.schema import EVENT_FIELDS, EVENT_KEY, EVENT_SCHEMA
+from panelflow.operators.upkeep import erase_readers, events_of_readers, merge_events
+from panelflow.schema import EVENT_FIELDS, EVENT_KEY, EVENT_SCHEMA, READ_KEY
+from panelflow.sources.buckets import bucket_count, bucket_of, read_buckets, upsert, write_buckets
 from panelflow.sources.sinks import write_partitioned
 from panelflow.sources.stored import read_current, replace_table
 from panelflow.sources.tables import read_or_empty
@@ -24,10 +26,37 @@ COUNTED_EVENTS = (
 TITLE_STATS = "webtoon_id string, reads bigint, completions bigint, event_date date"
 
 
-def merge_into_event_table(spark: SparkSession, path: str, events: DataFrame) -> DataFrame:
+def event_table(spark: SparkSession, path: str) -> DataFrame:
+    """The stored event table: 18 fields and their ``source``."""
+    return read_buckets(spark, path, EVENT_TABLE)
+
+
+def merge_into_event_table(spark: SparkSession, path: str, events: DataFrame, buckets: int = 64) -> DataFrame:
     """Upsert events (18 fields and ``source``) so that the table holds each event once."""
-    stored = read_current(spark, path, EVENT_TABLE)
-    return replace_table(merge_events(stored.unionByName(events.select(*EVENT_TABLE.names))), path)
+    upsert(events.select(*EVENT_TABLE.names), path, EVENT_KEY, merge_events, buckets)
+    return event_table(spark, path)
+
+
+def erase_from_event_table(spark: SparkSession, path: str, user_ids: list[str]) -> DataFrame:
+    """Erase readers from the stored table, rewriting only the buckets that hold rows of theirs."""
+    buckets, stored = bucket_count(spark, path), event_table(spark, path)
+    if buckets:
+        at = bucket_of(EVENT_KEY, buckets)
+        touched = [r[0] for r in events_of_readers(stored, user_ids).select(at).distinct().collect()]
+        if touched:
+            write_buckets(erase_readers(stored, user_ids).where(at.isin(touched)), path, EVENT_KEY, touched, buckets)
+    return event_table(spark, path)
+
+
+def refresh_read_table(spark: SparkSession, path: str, events: DataFrame, buckets: int = 64) -> DataFrame:
+    """Bring events into the stored table of reads; returns all reads.
+
+    The table holds the minima of each read's events, so the reads that ``events``
+    touch are made anew without their earlier events.
+    """
+    fresh = read_minima(usable_events(events))
+    upsert(fresh, path, READ_KEY, merged_minima, buckets)
+    return finished_reads(read_buckets(spark, path, fresh.schema)).select(*READ_COLUMNS)
 
 
 def update_daily_title_stats(spark: SparkSession, folder: str, events: DataFrame) -> DataFrame:

@@ -10,14 +10,16 @@ every window and session and is itself never emitted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelflow.functions.codec import COORDINATES
-from panelflow.operators.topic import pending_records
+from panelflow.functions.codec import COORDINATES, parse_messages
+from panelflow.operators.quality import broken_rules
+from panelflow.operators.topic import pending_records, start_positions
 from panelflow.schema import EVENT_FIELDS, MESSAGE_SCHEMA
 from panelflow.session import use_utc, work_dir
-from panelflow.sources.sinks import new_rows_writer, parquet_batch_writer, write_in_order
+from panelflow.sources.sinks import folder_publisher, new_rows_writer, parquet_batch_writer, write_in_order
+from panelflow.sources.stored import read_current, replace_table
 from panelflow.sources.tables import read_messages, read_or_empty, read_table, table_path
 from panelflow.streaming import keyed, stateful
 from panelflow.streaming.ingest import (
@@ -25,6 +27,7 @@ from panelflow.streaming.ingest import (
     reprocess_quarantine as repair_job,
 )
 from panelflow.streaming.lateness import count_late_drops, late_drops
+from panelflow.streaming.replays import record_writer
 
 QUARANTINE = "topic string, partition int, offset bigint, payload string, ingest_batch bigint"
 FLUSH_USER = "__flush__"
@@ -44,7 +47,7 @@ def _write_flush(spark: SparkSession, flush_dir: str) -> None:
     payload = F.to_json(
         F.struct(
             F.lit(FLUSH_USER).alias("user_id"), F.lit(FLUSH_USER).alias("session_id"), F.lit(0).alias("episode_index_in_session"),
-            F.lit("scroll").alias("event_type"), F.lit(FLUSH_TIME).alias("timestamp")),
+            F.lit("enter").alias("event_type"), F.lit(FLUSH_USER).alias("webtoon_id"), F.lit(FLUSH_TIME).alias("timestamp")),
     )
     row = spark.range(1).select(
         F.lit(None).cast("binary").alias("key"), payload.cast("binary").alias("value"),
@@ -62,13 +65,19 @@ def _run_to_sink(stream: DataFrame, sink: str, checkpoint: str, mode: str = "app
     q.awaitTermination()
 
 
-def _run_closing(spark, tables_dir, name, build) -> DataFrame:
+def _run_closing(spark, tables_dir, name, build, each_batch=None) -> DataFrame:
+    """Run a stream until all has closed; ``each_batch`` changes the rows that a micro-batch gives."""
     run = work_dir(spark, name)
     source, flush_dir = _sources(spark, tables_dir, run)
     out = build(parse_stream(source))
-    _run_to_sink(out, f"{run}/out", f"{run}/checkpoint")
-    _write_flush(spark, flush_dir)
-    _run_to_sink(out, f"{run}/out", f"{run}/checkpoint")
+    write = parquet_batch_writer(f"{run}/out")
+    for flush in (False, True):
+        if flush:
+            _write_flush(spark, flush_dir)
+        if each_batch:
+            microbatch_append(out, lambda rows, n: write(each_batch(rows), n), f"{run}/checkpoint", {"availableNow": True}).awaitTermination()
+        else:
+            _run_to_sink(out, f"{run}/out", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/out")
 
 
@@ -98,23 +107,23 @@ def stream_read_assembly(spark, tables_dir) -> DataFrame:
     return _run_closing(spark, tables_dir, "stream_read_assembly", stateful.stream_read_assembly)
 
 
-def stream_title_completion(spark, tables_dir) -> DataFrame:
+def stream_title_completion(spark, tables_dir, target: str | None = None) -> DataFrame:
     """Running per-title counts, rewritten as a whole after each micro-batch."""
-    run = work_dir(spark, "stream_title_completion")
+    run = target or work_dir(spark, "stream_title_completion")
     use_utc(spark)
     topic = read_messages(spark, "parquet", {"path": table_path(tables_dir, "messages")})
     counts = stateful.stream_title_completion(parse_stream(topic))
     result = f"{run}/result"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result)
+        replace_table(batch, result)
 
     q = (
         counts.writeStream.outputMode("complete").foreachBatch(write)
         .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start()
     )
     q.awaitTermination()
-    return spark.read.parquet(result)
+    return read_current(spark, result, counts.schema)
 
 
 def _new_rows(stream: DataFrame, run: str, keys: list[str]) -> DataFrame:
@@ -134,11 +143,41 @@ def stream_new_country_alerts(spark, tables_dir, target: str | None = None) -> D
 
 
 def restart_pending_messages(spark, tables_dir, target: str | None = None) -> DataFrame:
-    """Resume the topic after the offsets committed before a stop; returns the records processed."""
+    """Resume the topic at the offsets committed before a stop; returns the records processed, each once."""
     use_utc(spark)
+    run, checkpoints = target or work_dir(spark, "resumed"), read_table(spark, tables_dir, "checkpoint_offsets")
+    topic = read_messages(spark, "parquet", {"path": table_path(tables_dir, "messages")}, positions=start_positions(checkpoints))
+    pending = pending_records(topic, checkpoints)
+    microbatch_append(pending, record_writer(f"{run}/rows", f"{run}/processed"), f"{run}/checkpoint", {"availableNow": True}).awaitTermination()
+    return read_or_empty(spark, f"{run}/rows", pending.schema).select(*pending.columns)
+
+
+def stream_clean_topic(spark, tables_dir, target: str | None = None) -> DataFrame:
+    """Publish the topic's valid events to a second topic, each once; returns the events that it holds."""
+    use_utc(spark)
+    run = target or work_dir(spark, "clean_topic")
     topic = read_messages(spark, "parquet", {"path": table_path(tables_dir, "messages")})
-    pending = pending_records(topic, read_table(spark, tables_dir, "checkpoint_offsets"))
-    return _new_rows(pending, target or work_dir(spark, "resumed"), COORDINATES)
+    publish = folder_publisher("clean-reader-events", f"{run}/topic")
+
+    def publish_valid(events: DataFrame, batch_id: int) -> None:
+        # Here the fields are parsed already; a filter on the stream would parse each payload again for every rule.
+        publish(events.where(F.size(broken_rules()) == 0), batch_id)
+
+    events = stateful.stream_distinct_events(parse_stream(topic))
+    microbatch_append(events, publish_valid, f"{run}/checkpoint", {"availableNow": True}).awaitTermination()
+    return parse_messages(read_or_empty(spark, f"{run}/topic", MESSAGE_SCHEMA), keep=[])
+
+
+def stream_trending_titles(spark, tables_dir, top: int = 10) -> DataFrame:
+    """The titles that most readers opened in an hour, every ten minutes."""
+    order = Window.partitionBy("window_start").orderBy(F.desc("readers"), "webtoon_id")
+
+    def ranked(rows: DataFrame) -> DataFrame:
+        # A window's titles arrive together, when it closes.
+        return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+
+    charts = _run_closing(spark, tables_dir, "trending_titles", stateful.stream_title_readers, ranked)
+    return charts.select("window_start", "rank", "webtoon_id", "readers")
 
 
 def ingest_stream_to_table(spark, tables_dir) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelflow.functions.codec import to_messages
 from panelflow.schema import MESSAGE_SCHEMA
-from panelflow.sources.tables import read_or_empty
+from panelflow.sources.tables import move, read_or_empty, table_exists
 
 
 def jdbc_append(df: DataFrame, url: str, table: str, properties: dict | None = None,
@@ -70,6 +72,27 @@ def publish_to_folder(events: DataFrame, topic: str, path: str) -> None:
     to_messages(events, topic, 0 if last is None else last + 1).write.mode("append").parquet(path)
 
 
+def folder_publisher(topic: str, path: str):
+    """A micro-batch writer that publishes each event once to a folder, which the ingest job can read as a topic.
+
+    A batch becomes visible as a whole, under its number.  When it is retried after
+    a crash, the number shows whether it was published.  Offsets continue after those
+    of the batch before.
+    """
+
+    def publish(events: DataFrame, batch_id: int) -> None:
+        spark = events.sparkSession
+        if table_exists(spark, f"{path}/batch={batch_id}"):
+            return
+        last = read_or_empty(spark, f"{path}/batch={batch_id - 1}", MESSAGE_SCHEMA).agg(F.max("offset")).first()[0]
+        # Names with an underscore are hidden from readers.
+        unseen = f"{path}/_batch-{uuid.uuid4().hex}"
+        to_messages(events, topic, 0 if last is None else last + 1).write.parquet(unseen)
+        move(spark, unseen, f"{path}/batch={batch_id}")
+
+    return publish
+
+
 def write_partitioned(df: DataFrame, path: str, column: str, replace_present_only: bool = True) -> None:
     """Write a Parquet folder partitioned by ``column``.
 

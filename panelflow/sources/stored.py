@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 DONE = "_SUCCESS"
 
 
-def _versions(spark: SparkSession, pattern: str) -> list[str]:
-    """Matching paths below a table, oldest first."""
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match, in order of their names."""
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
     found = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(place)
     return sorted(str(f.getPath()) for f in found or [])
@@ -22,7 +22,7 @@ def _versions(spark: SparkSession, pattern: str) -> list[str]:
 
 def read_current(spark: SparkSession, path: str, schema) -> DataFrame:
     """The newest complete version of the table at ``path``; no rows before the first."""
-    done = _versions(spark, f"{path}/v*/{DONE}")
+    done = matching_paths(spark, f"{path}/v*/{DONE}")
     if not done:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(done[-1].removesuffix("/" + DONE))
@@ -35,7 +35,7 @@ def replace_table(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()
     rows in.
     """
     spark = rows.sparkSession
-    taken = _versions(spark, f"{path}/v*")
+    taken = matching_paths(spark, f"{path}/v*")
     number = int(taken[-1].rsplit("/v", 1)[1]) + 1 if taken else 1
     rows.write.partitionBy(*partition_by).parquet(f"{path}/v{number:010}")
     return read_current(spark, path, rows.schema)

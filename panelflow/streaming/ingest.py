@@ -17,9 +17,10 @@ from panelflow.functions.codec import COORDINATES, decode_payload, flatten_event
 from panelflow.functions.repair import repaired_event
 from panelflow.operators.quality import broken_rules
 from panelflow.schema import EVENT_FIELDS
-from panelflow.sources.sinks import parquet_batch_writer, write_partitioned
+from panelflow.sources.sinks import write_partitioned
 from panelflow.sources.stored import replace_table
 from panelflow.sources.tables import read_or_empty
+from panelflow.streaming.replays import first_deliveries, remember
 
 
 def microbatch_append(stream: DataFrame, writer, checkpoint: str, trigger: dict | None = None,
@@ -53,17 +54,6 @@ def quarantine_split(messages: DataFrame) -> DataFrame:
     return flat.withColumn("rules", rules).withColumn("accepted", F.size("rules") == 0)
 
 
-def unwritten(batch: DataFrame, written: DataFrame) -> DataFrame:
-    """The distinct records of ``batch`` whose coordinates are not in ``written``.
-
-    Only the offset range that the batch touches in each partition is compared.
-    """
-    once = batch.dropDuplicates(COORDINATES)
-    ranges = batch.groupBy("topic", "partition").agg(F.min("offset").alias("low"), F.max("offset").alias("high"))
-    near = written.join(ranges, ["topic", "partition"]).where("offset between low and high").select(*COORDINATES)
-    return once.join(near, COORDINATES, "left_anti")
-
-
 def ingest_with_quarantine(messages: DataFrame, accepted_writer, rejected_writer, written_path: str, checkpoint: str,
                            trigger: dict | None = None) -> StreamingQuery:
     """Append valid events to the event table and the rest, with rules, to a quarantine.
@@ -73,16 +63,13 @@ def ingest_with_quarantine(messages: DataFrame, accepted_writer, rejected_writer
     session, type and time.
 
     A record delivered again (same topic, partition and offset) is written once,
-    however old it is: the coordinates of each batch are kept in
-    ``written_path``.  A retried batch replaces its own rows there and in writers
-    that are idempotent per batch id.
+    however old it is: ``written_path`` keeps the ranges of offsets written so far.
+    A retried batch replaces its own rows there and in writers that are idempotent
+    per batch id.
     """
-    log_batch = parquet_batch_writer(written_path)
-    log_schema = "topic string, partition int, offset bigint, ingest_batch bigint"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        written = read_or_empty(batch.sparkSession, written_path, log_schema).where(F.col("ingest_batch") < batch_id)
-        fresh = unwritten(batch, written).persist()
+        fresh = first_deliveries(batch, batch_id, written_path).persist()
         try:
             accepted_writer(fresh.where("accepted").drop("json_str", "rules", "accepted"), batch_id)
             rejected_writer(
@@ -91,7 +78,7 @@ def ingest_with_quarantine(messages: DataFrame, accepted_writer, rejected_writer
                 ),
                 batch_id,
             )
-            log_batch(fresh.select(*COORDINATES), batch_id)
+            remember(fresh, batch_id, written_path)
         finally:
             fresh.unpersist()
 

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from panelflow.functions.codec import event_json
 from panelflow.functions.timefmt import event_time
-from panelflow.schema import EVENT_KEY, READ_KEY
+from panelflow.schema import EVENT_FIELDS, EVENT_KEY, READ_KEY
 
 
 def timed_events(events: DataFrame, watermark: str) -> DataFrame:
@@ -38,6 +39,26 @@ def stream_windowed_event_counts(events: DataFrame, watermark: str = "30 days",
     return g.select(F.col("all.start").alias("window_start"), "event_type", "events", "users")
 
 
+def stream_title_readers(events: DataFrame, watermark: str = "30 days", width: str = "1 hour", step: str = "10 minutes") -> DataFrame:
+    """Distinct readers who opened a title, per sliding window, once the window has closed.
+
+    Counts each reader first, so that no state row holds more than a few numbers.
+    """
+    opened = timed_events(events, watermark).where((F.col("event_type") == "enter") & F.col("webtoon_id").isNotNull())
+    once = opened.groupBy(F.window("event_ts", width, step).alias("w"), "webtoon_id", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return once.groupBy("w", "webtoon_id").agg(F.count(F.lit(1)).alias("readers")).select(
+        F.col("w.start").alias("window_start"), "webtoon_id", "readers")
+
+
+def stream_distinct_events(events: DataFrame, watermark: str = "30 days") -> DataFrame:
+    """Each event once, however often and in whatever JSON spelling it is sent.
+
+    State holds a time and a digest for each event until the watermark passes it.
+    """
+    digest = F.unhex(F.md5(event_json().cast("binary")))
+    return timed_events(events, watermark).withColumn("digest", digest).dropDuplicates(["event_ts", "digest"]).select(*EVENT_FIELDS)
+
+
 def stream_new_countries(events: DataFrame, history: DataFrame) -> DataFrame:
     """Sessions of known readers from a country that is new to the reader.
 
