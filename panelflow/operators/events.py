@@ -78,7 +78,7 @@ def _earliest_non_null(col: str) -> Column:
     return F.min(F.when(F.col(col).isNotNull(), F.struct(F.col("event_ts"), F.col(col).alias("v"))))
 
 
-def read_minima(usable: DataFrame, session_columns: tuple[str, ...] = ()) -> DataFrame:
+def read_minima(usable: DataFrame) -> DataFrame:
     """What :func:`finished_reads` needs of each read's events: nothing but minima.
 
     So repeated rows need no de-duplication, and the minima of some events and of
@@ -87,7 +87,7 @@ def read_minima(usable: DataFrame, session_columns: tuple[str, ...] = ()) -> Dat
     typed = usable.where(F.col("event_type").isin(EVENT_TYPES) & F.col("episode_index_in_session").isNotNull())
     row = _row(*_TIE)
     et = F.col("event_type")
-    return typed.groupBy(*READ_KEY, *session_columns).agg(
+    return typed.groupBy(*READ_KEY).agg(
         F.min(F.when(et == "enter", F.col("event_ts"))).alias("enter_ts"),
         F.min(F.when(et == "scroll", F.col("event_ts"))).alias("scroll_ts"),
         F.min(F.when(et.isin("complete", "exit"), row)).alias("close"),
@@ -104,7 +104,7 @@ def merged_minima(minima: DataFrame) -> DataFrame:
     return minima.groupBy(*READ_KEY).agg(*[F.min(c).alias(c) for c in minima.columns if c not in READ_KEY])
 
 
-def finished_reads(minima: DataFrame, session_columns: tuple[str, ...] = ()) -> DataFrame:
+def finished_reads(minima: DataFrame) -> DataFrame:
     """Reads from the minima of their events.
 
     The measures come from the closing row or, without one, from the earliest scroll
@@ -125,20 +125,18 @@ def finished_reads(minima: DataFrame, session_columns: tuple[str, ...] = ()) ->
         F.col("is_returning_episode.v").alias("is_returning_episode"),
         F.col("thumbnail_clicked.v").alias("thumbnail_clicked"),
         "signup_date",
-        *session_columns,
     )
 
 
-def read_facts(usable: DataFrame, session_columns: tuple[str, ...] = ()) -> DataFrame:
+def read_facts(usable: DataFrame) -> DataFrame:
     """One row per read (user_id, session_id, episode_index_in_session).
 
     Stage times are the earliest of each stage; the closing row is the earliest
     complete or exit row.  Ties in time go to the smallest ratio, then duration, then
     ids.  Besides the read columns it carries the read's earliest non-null returning
-    and thumbnail flags and its smallest signup date.  ``session_columns`` are kept;
-    they must be the same on all rows of a session.
+    and thumbnail flags and its smallest signup date.
     """
-    return finished_reads(read_minima(usable, session_columns), session_columns)
+    return finished_reads(read_minima(usable))
 
 
 READ_COLUMNS = [

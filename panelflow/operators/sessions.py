@@ -29,11 +29,10 @@ def _first_set(column: str) -> Column:
 def reads_with_attributes(usable: DataFrame) -> DataFrame:
     """Every read with the attributes of its session, as :func:`session_attributes` gives them.
 
-    The events are shuffled by session once, which serves both.
+    Both are aggregations that combine rows before their shuffle, so a session that
+    holds much of the log is no single task's work.
     """
-    session = Window.partitionBy("session_id")
-    return read_facts(
-        usable.withColumns({a: _first_set(a).over(session)["v"] for a in SESSION_ATTRIBUTES}), tuple(SESSION_ATTRIBUTES))
+    return read_facts(usable).join(session_attributes(usable), "session_id")
 
 
 def session_summary(attributed: DataFrame) -> DataFrame:

@@ -7,9 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelflow.functions.timefmt import event_time, format_time
+from panelflow.functions.repair import listed_spelling
+from panelflow.functions.timefmt import event_time, format_time, iso_date
 from panelflow.operators.events import classify_outcome
-from panelflow.schema import EVENT_FIELDS, EVENT_KEY
+from panelflow.operators.quality import broken_rules
+from panelflow.schema import DOMAINS, EVENT_FIELDS, EVENT_KEY
 
 
 def keyed_events(events: DataFrame) -> DataFrame:
@@ -52,6 +54,38 @@ def erase_readers(events: DataFrame, user_ids: list[str]) -> DataFrame:
     return others.unionByName(nameless.join(named.select("session_id").distinct(), "session_id", "left_anti"))
 
 
+def clean_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(distinct valid events with typed times, all other rows as stored with the rules they break).
+
+    Before the check, listed values get their listed spelling.  Copies that differ
+    only in that, or in how they write the same instant, become one.
+    """
+    fixed = {f: listed_spelling(f, F.col(f)) if f in DOMAINS else F.col(f) for f in EVENT_FIELDS}
+    checked = events.select(F.struct(*EVENT_FIELDS).alias("stored"), *[c.alias(f) for f, c in fixed.items()]).withColumn("rules", broken_rules())
+    typed = {"signup_date": iso_date("signup_date").alias("signup_day"), "last_date": iso_date("last_date").alias("last_day"),
+             "timestamp": event_time("timestamp").alias("event_ts")}
+    clean = checked.where(F.size("rules") == 0).select(*[typed.get(f, F.col(f)) for f in EVENT_FIELDS]).distinct()
+    return clean, checked.where(F.size("rules") > 0).select("stored.*", "rules")
+
+
+def reader_export(events: DataFrame, records: DataFrame, user_ids: list[str]) -> DataFrame:
+    """All rows of ``events`` and ``records`` that belong to some readers.
+
+    Both have the event fields and ``source``, topic, partition, offset and payload.
+    A row without a user belongs to them when its session does, or when its payload
+    holds one of the ids in quotes, as a truncated one may.
+    """
+    rows = events.unionByName(records)
+    named = F.coalesce(F.col("user_id").isin(user_ids), F.lit(False))
+    quoted = F.lit(False)
+    for user_id in user_ids:
+        quoted |= F.coalesce(F.contains("payload", F.lit(f'"{user_id}"')), F.lit(False))
+    sessions = rows.where(named & F.col("session_id").isNotNull()).select("session_id").distinct()
+    nameless = rows.where(F.col("user_id").isNull())
+    return rows.where(named).unionByName(nameless.where(quoted)).unionByName(
+        nameless.where(~quoted).join(sessions, "session_id", "left_semi").select(*rows.columns))
+
+
 def lost_events(events: DataFrame) -> DataFrame:
     """Scroll and closing events that got lost and follow from the read's other event.
 
