@@ -6,9 +6,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelflow.session import written_once
+
 #: ASCII white space: space and the control characters from tab to carriage return.
 BLANKS = " \t\n\x0b\f\r"
 BLANK_RUN = "[ \\t-\\r]+"
@@ -76,6 +79,31 @@ def averaged_fit(rows: DataFrame, fit: Callable[[pd.DataFrame], np.ndarray], row
     return np.average([r.weights for r in fitted], axis=0, weights=[r.n for r in fitted])
 
 
+def map_texts(documents: DataFrame, run: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], columns: str,
+              text_type: str = "binary") -> DataFrame:
+    """Apply ``run`` to batches of (doc_id, text); it returns doc_id and ``columns``.
+
+    Ids travel as text, because pandas turns whole numbers into doubles next to a
+    null.  They may be of any type and come back as they were.
+    """
+    kind = documents.schema["doc_id"].dataType
+    texts = documents.select(F.col("doc_id").cast("string").alias("doc_id"), F.col("text").cast(text_type).alias("text"))
+    return texts.mapInPandas(run, f"doc_id string, {columns}").withColumn("doc_id", F.col("doc_id").cast(kind))
+
+
+def numbered(documents: DataFrame) -> DataFrame:
+    """(doc, row): each row of ``documents`` with a text that names it, however Spark splits the table.
+
+    Rows of a stored table are named by their place in its files.  Others are written
+    once and read back.
+    """
+    try:
+        place = documents.select(F.struct(*documents.columns).alias("doc"), "_metadata.file_path", "_metadata.row_index")
+    except AnalysisException:
+        return numbered(written_once(documents, "documents"))
+    return place.select("doc", F.concat_ws("-", F.hex(F.xxhash64("file_path")), "row_index").alias("row"))
+
+
 def slices(pdf: pd.DataFrame, column: str, max_bytes: int = 8_000_000) -> Iterator[pd.DataFrame]:
     """Cut a batch so that each part holds about ``max_bytes`` of ``column``, one row at least."""
     sizes = np.fromiter((len(x) if x is not None else 0 for x in pdf[column]), dtype=np.int64, count=len(pdf))

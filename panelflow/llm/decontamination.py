@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelflow.llm.common import ALNUM_BYTES, slices
+from panelflow.llm.common import ALNUM_BYTES, map_texts, slices
 
 WORD = re.compile(rb"[^ ]+")
 
@@ -98,7 +98,5 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words:
                     "spans": [[{"start": a, "end": b} for a, b in x[3]] for x in found],
                 })
 
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.selectExpr("doc_id", "cast(text as binary) as text").mapInPandas(
-        run, f"doc_id {kind}, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean, "
-             "spans array<struct<start: long, end: long>>")
+    return map_texts(documents, run, "n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean, "
+                                     "spans array<struct<start: long, end: long>>")

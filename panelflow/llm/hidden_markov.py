@@ -16,8 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelflow.llm.common import share_of_rows, slices
-from panelflow.session import ensure_checkpoint_dir
+from panelflow.llm.common import map_texts, share_of_rows, slices
+from panelflow.session import ensure_checkpoint_dir, written_once
 
 #: The end of a text as a token; no word can hold white space.
 END = b"\n"
@@ -161,8 +161,26 @@ def _encode(texts, index: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, lis
     return symbols, lengths, words
 
 
+def encoded_texts(texts: DataFrame, vocabulary) -> DataFrame:
+    """(chosen, n, symbols) of every row of ``texts`` (chosen, text binary), written once for all steps that read them.
+
+    Each task's texts come by length.  A step over many sequences at once takes as
+    long as the longest, so long ones belong together.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        index = vocabulary.value.index()
+        for batch in batches:
+            for pdf in slices(batch, "text", 3_000_000):
+                symbols, lengths, _ = _encode(pdf["text"], index)
+                parts = np.split(symbols.astype("<i4"), np.cumsum(lengths)[:-1])
+                yield pd.DataFrame({"chosen": pdf["chosen"].to_numpy(), "n": lengths, "symbols": [p.tobytes() for p in parts]})
+
+    return written_once(texts.mapInPandas(run, "chosen boolean, n long, symbols binary").sortWithinPartitions("n"), "symbols")
+
+
 def reestimate(texts: DataFrame, vocabulary, model: HiddenMarkovModel, smoothing: float = 0.01) -> tuple[HiddenMarkovModel, float]:
-    """One Baum-Welch step over all rows of ``texts`` (text binary); also their log likelihood under ``model``.
+    """One Baum-Welch step over all rows of :func:`encoded_texts`; also their log likelihood under ``model``.
 
     Each task sums the expected counts of what it reads; Spark adds the tasks'
     sums per symbol.  What returns is one row per symbol and state.
@@ -172,11 +190,11 @@ def reestimate(texts: DataFrame, vocabulary, model: HiddenMarkovModel, smoothing
     k, size = model.emit.shape
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, index = shared.value, vocabulary.value.index()
+        current = shared.value
         sums = np.zeros((size + k + 2, k))
         for batch in batches:
-            for pdf in slices(batch, "text", 3_000_000):
-                symbols, lengths, _ = _encode(pdf["text"], index)
+            for pdf in slices(batch, "symbols", 2_000_000):
+                symbols, lengths = np.frombuffer(b"".join(pdf["symbols"]), dtype="<i4"), pdf["n"].to_numpy()
                 likelihood, first, moves, emissions = expected_counts(current, symbols, lengths)
                 sums[:size] += emissions.T
                 sums[size:size + k] += moves
@@ -186,7 +204,7 @@ def reestimate(texts: DataFrame, vocabulary, model: HiddenMarkovModel, smoothing
         yield pd.DataFrame({"symbol": at.astype(np.int32), **{f"s{i}": sums[at, i].astype(np.float32) for i in range(k)}})
 
     columns = [f"s{i}" for i in range(k)]
-    summed = texts.select("text").mapInPandas(run, "symbol int, " + ", ".join(f"{c} float" for c in columns))
+    summed = texts.select("n", "symbols").mapInPandas(run, "symbol int, " + ", ".join(f"{c} float" for c in columns))
     rows = summed.groupBy("symbol").agg(*[F.sum(c).alias(c) for c in columns]).toPandas()
     total = np.zeros((size + k + 2, k))
     total[rows["symbol"].to_numpy(dtype=np.int64)] = rows[columns].to_numpy(dtype=float)
@@ -232,7 +250,9 @@ def score_texts(documents: DataFrame, training: DataFrame, states: int = 8, freq
     model = first_guess(known, states)
     n = corpus.select("doc_id").count()
     if n:
-        sample = corpus.where(share_of_rows(F.col("doc_id"), min(1.0, first_texts / n))).checkpoint()
+        chosen = share_of_rows(F.col("doc_id"), min(1.0, first_texts / n))
+        corpus = encoded_texts(corpus.select(chosen.alias("chosen"), "text"), vocabulary)
+        sample = written_once(corpus.where("chosen"), "first-symbols")
         for _ in range(first_steps):
             model, _ = reestimate(sample, vocabulary, model)
         model = fit(corpus, vocabulary, model, least_gain)
@@ -244,7 +264,8 @@ def score_texts(documents: DataFrame, training: DataFrame, states: int = 8, freq
         index = vocabulary.value.index()
         rare = len(index)
         for batch in batches:
-            for pdf in slices(batch, "text", 3_000_000):
+            by_length = batch.iloc[batch["text"].str.len().fillna(0).argsort(kind="stable")]
+            for pdf in slices(by_length, "text", 3_000_000):
                 symbols, lengths, words = _encode(pdf["text"], index)
                 starts = np.cumsum(lengths) - lengths
                 yield pd.DataFrame({
@@ -255,9 +276,8 @@ def score_texts(documents: DataFrame, training: DataFrame, states: int = 8, freq
                     "others": [b" ".join([w for w in ws if w not in index]) for ws in words],
                 })
 
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    scored = documents.selectExpr("doc_id", "cast(text as binary) as text").mapInPandas(
-        run, f"doc_id {kind}, n_tokens long, n_frequent long, base double, states double, others binary"
+    scored = map_texts(
+        documents, run, "n_tokens long, n_frequent long, base double, states double, others binary"
     ).withColumn("row", F.monotonically_increasing_id()).checkpoint()
     rare_words = scored.where(F.octet_length("others") > 0).select(
         "row", F.explode(F.split(F.col("others").cast("string"), " ")).alias("word")

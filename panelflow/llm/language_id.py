@@ -16,6 +16,8 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelflow.llm.common import map_texts
+
 UNDETERMINED = "und"
 LETTERS = regex.compile(r"\p{L}+")
 
@@ -144,5 +146,4 @@ def predict_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
             found = list(identify(pdf["text"], rows))
             yield pd.DataFrame({"doc_id": pdf["doc_id"], "lang_pred": [x[0] for x in found], "score": [x[1] for x in found]})
 
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInPandas(run, f"doc_id {kind}, lang_pred string, score double")
+    return map_texts(documents, run, "lang_pred string, score double", "string")

@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from panelflow.llm.common import averaged_fit, slices
+from panelflow.llm.common import averaged_fit, map_texts, slices
 
 #: Byte classes counted in each line: upper case, lower case, digits, blanks, sentence ends, other marks, non-ASCII.
 CLASSES = 7
@@ -147,6 +147,4 @@ def score_line_quality(documents: DataFrame, weights: np.ndarray, threshold: flo
                     "n_lines": lines, "n_bad_lines": np.add.reduceat(good < 0.5, starts, dtype=np.int64),
                 })
 
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.selectExpr("doc_id", "cast(text as binary) as text").mapInPandas(
-        run, f"doc_id {kind}, score double, predicted int, n_lines long, n_bad_lines long")
+    return map_texts(documents, run, "score double, predicted int, n_lines long, n_bad_lines long")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from panelflow.llm.common import let, word_array
+from panelflow.llm.common import let, numbered, word_array
 from panelflow.session import ensure_checkpoint_dir
 
 
@@ -26,14 +26,14 @@ def has_word(line: Column) -> Column:
     return line.rlike("[^ \\t-\\r]")
 
 
-def line_windows(numbered: DataFrame, min_words: int) -> DataFrame:
+def line_windows(rows: DataFrame, min_words: int) -> DataFrame:
     """One row per window: (doc_id, row, start, last, fingerprint, content); lines without a word don't count.
 
     A window that runs back is left out if the one that runs ahead from its first
     line is the same.
     """
     lines = (
-        numbered.select("doc_id", "row", F.posexplode(F.filter(F.split("text", "\n"), has_word)).alias("pos", "line"))
+        rows.select("doc_id", "row", F.posexplode(F.filter(F.split("text", "\n"), has_word)).alias("pos", "line"))
         .select("doc_id", "row", "pos", F.xxhash64("line").alias("h"), F.size(word_array(F.col("line"))).alias("words"))
     )
     row = Window.partitionBy("row")
@@ -108,11 +108,11 @@ def drop_repeated_lines(documents: DataFrame, min_words: int = 50) -> DataFrame:
     A line goes if it lies in a run of at least ``min_words`` words that occurs
     earlier, in the order of doc_id and line.  Of repeated rows all but the first
     lose such runs.  Blank lines between lines that go, go too; a text that repeats
-    earlier ones throughout keeps no line with a word.  Null texts stay null.  All columns are kept; ``documents`` must be a stored table,
-    as its rows are numbered in the order they are read.
+    earlier ones throughout keeps no line with a word.  Null texts stay null and all
+    columns are kept.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    rows = documents.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"))
+    rows = numbered(documents)
     windows = line_windows(rows.select("doc.doc_id", "doc.text", "row"), min_words).checkpoint()
     ranges = F.when(F.col("runs").isNotNull(), let(F.split("doc.text", "\n"), lambda lines: line_ranges(lines, F.col("runs"))))
     joined = rows.join(repeated_runs(windows), "row", "left").withColumn("runs", ranges)

@@ -15,6 +15,7 @@ from collections.abc import Iterator, Sequence
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from panelflow.llm.common import slices
 
@@ -123,6 +124,7 @@ def pack_documents(documents: DataFrame, capacities: Sequence[int] = (512, 1024,
                                                   "first_words", "token_counts", "texts"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.selectExpr("doc_id", "cast(text as binary) as text").mapInPandas(
-        run, "sequence_id string, capacity int, n_tokens int, padding int, "
-             f"doc_ids array<{kind}>, first_words array<int>, token_counts array<int>, texts array<string>")
+    texts = documents.select(F.col("doc_id").cast("string").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+    return texts.mapInPandas(
+        run, "sequence_id string, capacity int, n_tokens int, padding int, doc_ids array<string>, first_words array<int>, "
+             "token_counts array<int>, texts array<string>").withColumn("doc_ids", F.col("doc_ids").cast(f"array<{kind}>"))

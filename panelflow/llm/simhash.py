@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelflow.llm.common import slices
+from panelflow.llm.common import map_texts, slices
 from panelflow.operators.components import connected_components
 from panelflow.session import ensure_checkpoint_dir
 
@@ -108,34 +108,35 @@ def _tree(prints: np.ndarray, max_bits: int) -> Iterator[tuple[int, int]]:
 
 
 def links_by_key(batches: Iterator[pd.DataFrame], max_bits: int) -> Iterator[pd.DataFrame]:
-    """Links (a, b) between the ids of close prints, from rows (key, print, id) in the order of the keys."""
+    """Links (a, b) between close prints, from rows (key, print) in the order of the keys."""
     carry = None
     for pdf in batches:
-        key, prints, ids = (pdf[c].to_numpy() for c in ("key", "print", "id"))
+        key, prints = (pdf[c].to_numpy() for c in ("key", "print"))
         if carry is not None:
-            key, prints, ids = (np.concatenate([x, y]) for x, y in zip(carry, (key, prints, ids)))
+            key, prints = (np.concatenate([x, y]) for x, y in zip(carry, (key, prints)))
         if not len(key):
             continue
         last = np.searchsorted(key, key[-1])
-        carry = (key[last:], prints[last:], ids[last:])
-        yield from _bucket_links(key[:last], prints[:last].view(np.uint64), ids[:last], max_bits)
+        carry = (key[last:], prints[last:])
+        yield from _bucket_links(key[:last], prints[:last], max_bits)
     if carry is not None:
-        yield from _bucket_links(carry[0], carry[1].view(np.uint64), carry[2], max_bits)
+        yield from _bucket_links(*carry, max_bits)
 
 
-def _bucket_links(key: np.ndarray, prints: np.ndarray, ids: np.ndarray, max_bits: int) -> Iterator[pd.DataFrame]:
+def _bucket_links(key: np.ndarray, signed: np.ndarray, max_bits: int) -> Iterator[pd.DataFrame]:
     if len(key) < 2:
         return
+    prints = signed.view(np.uint64)
     cuts = np.concatenate([[0], np.flatnonzero(key[1:] != key[:-1]) + 1, [len(key)]])
     size = np.diff(cuts)
     pair = cuts[:-1][size == 2]
     pair = pair[np.bitwise_count(prints[pair] ^ prints[pair + 1]) <= max_bits]
-    yield pd.DataFrame({"a": ids[pair], "b": ids[pair + 1]})
+    yield pd.DataFrame({"a": signed[pair], "b": signed[pair + 1]})
     for at, n in zip(cuts[:-1][size > 2].tolist(), size[size > 2].tolist()):
         found = list(_tree(prints[at:at + n], max_bits))
         if found:
             a, b = np.array(found).T
-            yield pd.DataFrame({"a": ids[at + a], "b": ids[at + b]})
+            yield pd.DataFrame({"a": signed[at + a], "b": signed[at + b]})
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -147,7 +148,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
                 prints = np.array([fingerprint(t or b"", shingle_words) for t in pdf["text"]], dtype=np.uint64)
                 yield pd.DataFrame({"doc_id": pdf["doc_id"].to_numpy(), "print": prints.view(np.int64)})
 
-    return documents.selectExpr("doc_id", "cast(text as binary) as text").mapInPandas(run, "doc_id long, print long")
+    return map_texts(documents, run, "print long")
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
@@ -157,8 +158,9 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits: int
     most) are linked; component_id is the smallest doc_id reachable over links.
     Words are lower-cased in A-Z.  Null and blank texts have fingerprint zero and
     are linked by it.  Equal fingerprints are reduced to one before the search,
-    so many copies cost no more than one.  Repeated rows give repeated results;
-    other columns are left out.
+    so many copies cost no more than one.  Ids may be of any type that has an order;
+    a group without any id has null as component_id.  Repeated rows give repeated
+    results; other columns are left out.
     """
     if not 0 <= max_bits <= 3:
         raise ValueError("the keys find pairs that differ in three bits at most")
@@ -169,19 +171,19 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits: int
 
     def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            values, ids = pdf["print"].to_numpy(), pdf["id"].to_numpy()
+            values = pdf["print"].to_numpy()
             rows, keys = search_keys(values.view(np.uint64))
-            yield pd.DataFrame({"key": keys.view(np.int64), "print": values[rows], "id": ids[rows]})
+            yield pd.DataFrame({"key": keys.view(np.int64), "print": values[rows]})
 
     links = (
-        distinct.mapInPandas(keyed, "key long, print long, id long")
+        distinct.select("print").mapInPandas(keyed, "key long, print long")
         .repartition("key").sortWithinPartitions("key")
         .mapInPandas(lambda batches: links_by_key(batches, max_bits), "a long, b long")
     )
-    groups = connected_components(links, "a", "b")
-    named = distinct.join(groups, distinct["id"] == groups["node"], "left").select(
-        "print", F.coalesce("component", "id").alias("component_id")
-    )
+    linked = distinct.join(connected_components(links, "a", "b").withColumnRenamed("node", "print"), "print")
+    smallest = linked.groupBy("component").agg(F.min("id").alias("component_id"))
+    groups = linked.join(smallest, "component").select("print", "component_id")
+    named = distinct.join(groups, "print", "left").select("print", F.coalesce("component_id", "id").alias("component_id"))
     return prints.join(named, "print").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelflow.llm.common import ALNUM_BYTES, averaged_fit, slices
+from panelflow.llm.common import ALNUM_BYTES, averaged_fit, map_texts, slices
 
 #: Terms that name a group of people; those on one line can stand for each other.
 IDENTITY_TERMS = (
@@ -152,6 +152,4 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
                 score = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
                 yield pd.DataFrame({"doc_id": pdf["doc_id"].to_numpy(), "score": score, "predicted": (score >= threshold).astype(np.int32)})
 
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.selectExpr("doc_id", "cast(text as binary) as text").mapInPandas(
-        run, f"doc_id {kind}, score double, predicted int")
+    return map_texts(documents, run, "score double, predicted int")

@@ -83,6 +83,7 @@ def test_states_are_fitted_to_all_texts_until_the_likelihood_stops_rising(spark)
     texts = documents(spark, [prose(i % 2, 60 + i, 12) for i in range(30)]).selectExpr("cast(text as binary) as text")
     known = hidden_markov.frequent_words(hidden_markov.count_tokens(texts), 0.001)
     vocabulary = spark.sparkContext.broadcast(known)
+    texts = hidden_markov.encoded_texts(texts.selectExpr("true as chosen", "text"), vocabulary)
     start = hidden_markov.first_guess(known, 2)
     once, _ = hidden_markov.reestimate(texts, vocabulary, start)
     fitted = hidden_markov.fit(texts, vocabulary, start, 0.001)
