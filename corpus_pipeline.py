@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelflow.llm.common import numbered
 from panelflow.llm.decontamination import find_contamination
 from panelflow.llm.line_dedup import drop_repeated_lines
 from panelflow.llm.packing import pack_documents
@@ -19,33 +20,33 @@ from panelflow.session import work_dir
 from panelflow.sources.tables import read_table
 
 
+def counted(docs: DataFrame) -> DataFrame:
+    """``docs`` with n_chars, where there is such a column, set to the length of the text."""
+    return docs.withColumns({f.name: F.length("text").cast(f.dataType) for f in docs.schema if f.name == "n_chars"})
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules, and the lines that fail them from the others."""
     # A generator is evaluated once, where a filter would judge every text again.
     passed = F.explode(F.filter(F.array(judge(F.col("text"))), lambda m: m["kept"]))
     clean = docs.select(F.struct("*").alias("doc"), passed.alias("judged"))
-    new = {"text": F.col("judged.clean_text"),
-           "n_chars": F.length("judged.clean_text").cast(docs.schema["n_chars"].dataType)}
-    return clean.select(*[new.get(c, F.col("doc").getField(c)).alias(c) for c in docs.columns])
+    cleaned = clean.select(*[
+        (F.col("judged.clean_text") if c == "text" else F.col("doc").getField(c)).alias(c) for c in docs.columns])
+    return counted(cleaned)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete repeated runs of lines; a document that consists of them goes."""
     cut = drop_repeated_lines(docs)
     left = cut.where((F.col("removed_lines") == 0) | F.col("text").rlike("[^ \\t-\\r]"))
-    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
-
-
-def numbered(docs: DataFrame) -> DataFrame:
-    """(doc, row) with the rows of a stored table numbered as they are read, as a doc_id may be null or repeated."""
-    return docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"))
+    return counted(left.select(*docs.columns))
 
 
 def simhash_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each near-duplicate group.
 
-    Documents are ordered by doc_id, null before all others, and then as they are
-    read.  Different texts with the same doc_id, or none, all stay.
+    Documents are ordered by doc_id, null before all others, and then by their place
+    in the stored table.  Different texts with the same doc_id, or none, all stay.
     """
     rows = numbered(docs)
     groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text")).withColumnRenamed("doc_id", "row")
