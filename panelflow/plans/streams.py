@@ -31,7 +31,7 @@ from panelflow.streaming.replays import record_writer
 
 QUARANTINE = "topic string, partition int, offset bigint, payload string, ingest_batch bigint"
 FLUSH_USER = "__flush__"
-FLUSH_TIME = "9000-01-01T00:00:00"
+FLUSH_TIME = "2200-01-01T00:00:00"
 
 
 def _sources(spark: SparkSession, tables_dir: str, run: str) -> tuple[DataFrame, str]:
@@ -52,7 +52,7 @@ def _write_flush(spark: SparkSession, flush_dir: str) -> None:
     row = spark.range(1).select(
         F.lit(None).cast("binary").alias("key"), payload.cast("binary").alias("value"),
         F.lit("__flush__").alias("topic"), F.lit(-1).alias("partition"), F.lit(0).cast("bigint").alias("offset"),
-        F.to_timestamp(F.lit("9000-01-01 00:00:00")).alias("timestamp"), F.lit(0).alias("timestampType"),
+        F.to_timestamp(F.lit(FLUSH_TIME)).alias("timestamp"), F.lit(0).alias("timestampType"),
     )
     row.write.mode("append").parquet(flush_dir)
 
