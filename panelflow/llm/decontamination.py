@@ -66,7 +66,7 @@ def scan(text: bytes | None, automaton: ahocorasick.Automaton) -> tuple[int, int
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words: int = 13, min_percent: int = 5,
-                       max_benchmark_bytes: int = 64_000_000) -> DataFrame:
+                       max_benchmark_bytes: int = 4_000_000) -> DataFrame:
     """Benchmark passages in every document.
 
     Columns: doc_id, n_words, n_hit (words inside an occurrence of a benchmark
@@ -76,8 +76,9 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words:
     A-Z.  Null texts have no words; items without words match nothing.
     Repeated rows give repeated results; other columns are left out.
 
-    The benchmark's size is checked before its automaton is sent to the tasks; a
-    benchmark over ``max_benchmark_bytes`` is refused.
+    The benchmark's size is checked before it is sent to the tasks; a benchmark over
+    ``max_benchmark_bytes`` is refused.  In every Python worker the automaton takes
+    about 600 times the memory of the benchmark's text.
     """
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     if size > max_benchmark_bytes:
