@@ -6,7 +6,7 @@ import math
 import duckdb
 import pytest
 
-from panelflow.plans import reading, streams, topic
+from panelflow.plans import reading, reading_sql, streams, topic
 
 TABLES = ["event_log", "messages", "delivery_receipts", "checkpoint_offsets", "draft_reads"]
 
@@ -21,6 +21,20 @@ CASES = [
     ("split_compose_keys", reading.split_compose_keys, reading.SPLIT_COMPOSE_KEYS_SQL),
     ("collapse_reads", reading.collapse_reads, reading.COLLAPSE_READS_SQL),
     ("session_attributes", reading.session_attributes, reading.SESSION_ATTRIBUTES_SQL),
+    ("title_episode_engagement", reading.title_episode_engagement, reading_sql.TITLE_EPISODE_ENGAGEMENT_SQL),
+    ("episode_rank_within_title", reading.episode_rank_within_title, reading_sql.EPISODE_RANK_WITHIN_TITLE_SQL),
+    ("top_episodes_by_completion", reading.top_episodes_by_completion, reading_sql.TOP_EPISODES_BY_COMPLETION_SQL),
+    ("top_titles_per_country", reading.top_titles_per_country, reading_sql.TOP_TITLES_PER_COUNTRY_SQL),
+    ("reading_time_per_user_day", reading.reading_time_per_user_day, reading_sql.READING_TIME_PER_USER_DAY_SQL),
+    ("device_version_cube", reading.device_version_cube, reading_sql.DEVICE_VERSION_CUBE_SQL),
+    ("country_day_rollup", reading.country_day_rollup, reading_sql.COUNTRY_DAY_ROLLUP_SQL),
+    ("app_version_adoption", reading.app_version_adoption, reading_sql.APP_VERSION_ADOPTION_SQL),
+    ("thumbnail_click_effect", reading.thumbnail_click_effect, reading_sql.THUMBNAIL_CLICK_EFFECT_SQL),
+    ("completion_by_position", reading.completion_by_position, reading_sql.COMPLETION_BY_POSITION_SQL),
+    ("episode_sequence_transitions", reading.episode_sequence_transitions, reading_sql.EPISODE_SEQUENCE_TRANSITIONS_SQL),
+    ("dropoff_distribution", reading.dropoff_distribution, reading_sql.DROPOFF_DISTRIBUTION_SQL),
+    ("user_summary", reading.user_summary, reading_sql.USER_SUMMARY_SQL),
+    ("concurrent_readers_peak", reading.concurrent_readers_peak, reading_sql.CONCURRENT_READERS_PEAK_SQL),
 ]
 
 
