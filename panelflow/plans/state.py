@@ -14,6 +14,7 @@ from panelflow.operators.events import READ_COLUMNS, finished_reads, merged_mini
 from panelflow.operators.sessions import attribute_periods
 from panelflow.operators.upkeep import erase_readers, events_of_readers, merge_events
 from panelflow.schema import EVENT_FIELDS, EVENT_KEY, EVENT_SCHEMA, READ_KEY
+from panelflow.session import written_once
 from panelflow.sources.buckets import bucket_count, bucket_of, read_buckets, upsert, write_buckets
 from panelflow.sources.sinks import write_partitioned
 from panelflow.sources.stored import read_current, replace_table
@@ -67,10 +68,11 @@ def update_daily_title_stats(spark: SparkSession, folder: str, events: DataFrame
     stopped between the two writes is made good by repeating it.
     """
     counted, stats = f"{folder}/events", f"{folder}/stats"
-    dated = merge_events(events.where(F.col("webtoon_id").isNotNull() & event_time("timestamp").isNotNull())).select(
-        *EVENT_KEY, "webtoon_id", F.to_date(event_time("timestamp")).alias("event_date"))
-    before = read_or_empty(spark, counted, COUNTED_EVENTS)
-    dated.join(before.select(*EVENT_KEY), EVENT_KEY, "left_anti").write.mode("append").partitionBy("event_date").parquet(counted)
+    dated = written_once(merge_events(events.where(F.col("webtoon_id").isNotNull() & event_time("timestamp").isNotNull())).select(
+        *EVENT_KEY, "webtoon_id", F.to_date(event_time("timestamp")).alias("event_date")), "dated_events")
+    # Spark sends the keys of a small update to the stored ones, which are then scanned but not shuffled.
+    seen = read_or_empty(spark, counted, COUNTED_EVENTS).select(*EVENT_KEY).join(dated, EVENT_KEY, "left_semi")
+    dated.join(seen, EVENT_KEY, "left_anti").write.mode("append").partitionBy("event_date").parquet(counted)
     touched = dated.select("event_date").distinct()
     now = read_or_empty(spark, counted, COUNTED_EVENTS).join(touched, "event_date", "left_semi")
     counts = now.groupBy("event_date", "webtoon_id").agg(

@@ -18,7 +18,7 @@ from panelflow.operators.quality import broken_rules
 from panelflow.operators.topic import pending_records, start_positions
 from panelflow.schema import EVENT_FIELDS, MESSAGE_SCHEMA
 from panelflow.session import use_utc, work_dir
-from panelflow.sources.sinks import folder_publisher, new_rows_writer, parquet_batch_writer, write_in_order
+from panelflow.sources.sinks import folder_publisher, parquet_batch_writer, write_in_order
 from panelflow.sources.stored import read_current, replace_table
 from panelflow.sources.tables import read_messages, read_or_empty, read_table, table_path
 from panelflow.streaming import keyed, stateful
@@ -104,7 +104,7 @@ def stream_dedupe_events(spark, tables_dir) -> DataFrame:
 
 
 def stream_read_assembly(spark, tables_dir) -> DataFrame:
-    return _run_closing(spark, tables_dir, "stream_read_assembly", stateful.stream_read_assembly)
+    return _run_closing(spark, tables_dir, "stream_read_assembly", keyed.stream_read_assembly)
 
 
 def stream_title_completion(spark, tables_dir, target: str | None = None) -> DataFrame:
@@ -126,20 +126,15 @@ def stream_title_completion(spark, tables_dir, target: str | None = None) -> Dat
     return read_current(spark, result, counts.schema)
 
 
-def _new_rows(stream: DataFrame, run: str, keys: list[str]) -> DataFrame:
-    """Run a stream to its end, keeping one row per key; a restart adds none again."""
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stream.schema)
-    writer = new_rows_writer(f"{run}/rows", keys, columns)
-    microbatch_append(stream, writer, f"{run}/checkpoint", {"availableNow": True}).awaitTermination()
-    return read_or_empty(stream.sparkSession, f"{run}/rows", columns).select(*stream.columns)
-
-
 def stream_new_country_alerts(spark, tables_dir, target: str | None = None) -> DataFrame:
     """Warn of sessions from a country that their reader has never used."""
     use_utc(spark)
+    keyed.use_keyed_state(spark)
     topic = read_messages(spark, "parquet", {"path": table_path(tables_dir, "messages")})
     alerts = stateful.stream_new_countries(parse_stream(topic), read_table(spark, tables_dir, "event_log"))
-    return _new_rows(alerts, target or work_dir(spark, "country_alerts"), ["user_id", "session_id", "country"])
+    run = target or work_dir(spark, "country_alerts")
+    microbatch_append(alerts, parquet_batch_writer(f"{run}/rows"), f"{run}/checkpoint", {"availableNow": True}).awaitTermination()
+    return read_or_empty(spark, f"{run}/rows", alerts.schema).select(*alerts.columns)
 
 
 def restart_pending_messages(spark, tables_dir, target: str | None = None) -> DataFrame:

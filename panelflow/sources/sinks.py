@@ -43,21 +43,6 @@ def parquet_batch_writer(path: str, batch_column: str = "ingest_batch"):
     return write
 
 
-def new_rows_writer(path: str, keys: list[str], schema: str, batch_column: str = "ingest_batch"):
-    """Like :func:`parquet_batch_writer`, but leaves out rows whose keys are in the table already.
-
-    The table itself is what is remembered, so the stream needs no state for it.
-    """
-    write = parquet_batch_writer(path, batch_column)
-
-    def write_new(batch_df: DataFrame, batch_id: int) -> None:
-        stored = read_or_empty(batch_df.sparkSession, path, f"{schema}, {batch_column} bigint")
-        before = stored.where(F.col(batch_column) < batch_id).select(*keys)
-        write(batch_df.dropDuplicates(keys).join(before, keys, "left_anti"), batch_id)
-
-    return write_new
-
-
 def publish_to_kafka(events: DataFrame, topic: str, options: dict) -> None:
     """Publish each event as one record of a Kafka topic."""
     to_messages(events, topic).select("key", "value", "topic").write.format("kafka").options(**options).save()

@@ -1,4 +1,4 @@
-"""Event streams with keyed state and timers: sessions, and reads that never close.
+"""Event streams with keyed state and timers: sessions, finished reads, and reads that never close.
 
 State is kept in small entries of fixed size, so a busy key adds entries instead
 of growing one of them.  Timers fire when the watermark passes them, which closes
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from panelflow.functions.timefmt import event_time
+from panelflow.schema import READ_KEY
 from panelflow.streaming.stateful import timed_events
 
 MINUTE = 60_000_000
@@ -113,6 +114,60 @@ def stream_sessions(events: DataFrame, watermark: str = "30 days", gap_minutes:
                          "events", "reads", "completions")
 
 
+class FinishedReads(StatefulProcessor):
+    """Per read: its earliest enter and scroll, its latest event, and whether it was given."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.read = handle.getValueState("read", "enter long, scroll long, latest long, given boolean")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        enter, scroll, latest, given = before = self.read.get() or (None, None, None, False)
+        close = None
+        for row in rows:
+            latest = row.at if latest is None else max(latest, row.at)
+            if row.event_type == "enter":
+                enter = row.at if enter is None else min(enter, row.at)
+            elif row.event_type == "scroll":
+                scroll = row.at if scroll is None else min(scroll, row.at)
+            else:
+                # Nulls come last, each behind a flag.
+                order = [row.at]
+                for value in (row.scroll_ratio, row.event_type, row.duration):
+                    order += [value is None, value]
+                close = order if close is None else min(close, order)
+        if close and not given:
+            given = True
+            at, _, ratio, _, outcome, _, duration = close
+            yield Row(**dict(zip(READ_KEY, key)), enter=enter, scroll=scroll, end=at, outcome=outcome, scroll_ratio=ratio, duration=duration)
+        if (enter, scroll, latest, given) != tuple(before):
+            self.read.update((enter, scroll, latest, given))
+        if latest != before[2]:
+            if before[2] is not None:
+                self.handle.deleteTimer(due(before[2]))
+            self.handle.registerTimer(due(latest))
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        self.read.clear()
+        return iter(())
+
+
+def stream_read_assembly(events: DataFrame, watermark: str = "30 days") -> DataFrame:
+    """Each read once, when its first closing record arrives: stage times, outcome and measures.
+
+    Of closing records that arrive together the earliest counts, then the one with the
+    least scroll ratio.  A read's state is dropped when the watermark passes it.
+    """
+    use_keyed_state(events.sparkSession)
+    timed = timed_events(events, watermark).where(F.col("event_type").isin("enter", "scroll", "complete", "exit")).dropna(subset=READ_KEY)
+    finished = timed.select(*READ_KEY, "event_type", "scroll_ratio", "duration", "event_ts", F.unix_micros("event_ts").alias("at")).groupBy(
+        *READ_KEY).transformWithState(
+        FinishedReads(), "user_id string, session_id string, episode_index_in_session int, enter long, scroll long, end long, "
+        "outcome string, scroll_ratio double, duration int", "append", "eventTime")
+    return finished.select(*READ_KEY, *[F.timestamp_micros(c).alias(c + "_ts") for c in ("enter", "scroll", "end")],
+                           "outcome", "scroll_ratio", "duration")
+
+
 class OpenReads(StatefulProcessor):
     """Per read: when it began, whether it was scrolled and whether it was closed."""
 

@@ -1,4 +1,4 @@
-"""Stateful event streams: windowed counts, dedupe, running counts, reads.
+"""Stateful event streams: windowed counts, dedupe, running counts, alerts.
 
 Inputs are parsed event streams (see :func:`panelflow.streaming.ingest.parse_stream`).
 Event-time operators drop records with no user or no real event time, keep
@@ -7,15 +7,12 @@ their state in the checkpoint and expire it with the watermark.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from panelflow.functions.codec import event_json
 from panelflow.functions.timefmt import event_time
-from panelflow.schema import EVENT_FIELDS, EVENT_KEY, READ_KEY
+from panelflow.schema import EVENT_FIELDS, EVENT_KEY
 
 
 def timed_events(events: DataFrame, watermark: str) -> DataFrame:
@@ -63,7 +60,8 @@ def stream_new_countries(events: DataFrame, history: DataFrame) -> DataFrame:
     """Sessions of known readers from a country that is new to the reader.
 
     ``history`` holds earlier events.  Countries compare without surrounding spaces
-    and case.  A session appears once for each record; the sink keeps one.
+    and case.  Each session and country is given once; state holds an entry for each
+    that was given, so no batch reads the earlier alerts again.
     """
     country = F.translate(F.trim("country"), "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ").alias("country")
     used = history.select("user_id", country).where("user_id is not null and country is not null").distinct()
@@ -71,7 +69,7 @@ def stream_new_countries(events: DataFrame, history: DataFrame) -> DataFrame:
     seen = events.select("user_id", "session_id", country).where("session_id is not null and country is not null")
     marked = used.select("user_id", "country", F.lit(True).alias("used"))
     return seen.join(known, "user_id").join(marked, ["user_id", "country"], "left").where("used is null").select(
-        "user_id", "session_id", "country", "known_countries")
+        "user_id", "session_id", "country", "known_countries").dropDuplicates(["user_id", "session_id", "country"])
 
 
 def stream_dedupe_events(events: DataFrame, watermark: str = "30 days") -> DataFrame:
@@ -91,82 +89,3 @@ def stream_title_completion(events: DataFrame) -> DataFrame:
     return g.withColumn(
         "completion_rate", F.try_divide(F.col("completes").cast("double"), F.col("enters").cast("double"))
     )
-
-
-READ_OUT = T.StructType(
-    [
-        T.StructField("user_id", T.StringType()),
-        T.StructField("session_id", T.StringType()),
-        T.StructField("episode_index_in_session", T.IntegerType()),
-        T.StructField("enter_ts", T.TimestampType()),
-        T.StructField("scroll_ts", T.TimestampType()),
-        T.StructField("end_ts", T.TimestampType()),
-        T.StructField("outcome", T.StringType()),
-        T.StructField("scroll_ratio", T.DoubleType()),
-        T.StructField("duration", T.IntegerType()),
-    ]
-)
-READ_STATE = T.StructType(
-    [
-        T.StructField("enter_ts", T.TimestampType()),
-        T.StructField("scroll_ts", T.TimestampType()),
-        T.StructField("emitted", T.BooleanType()),
-        T.StructField("last_ts", T.TimestampType()),
-    ]
-)
-
-
-def _assemble(key, batches, state):
-    """Per read: keep the earliest enter and scroll times until the close arrives."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    enter_ts = scroll_ts = last_ts = None
-    emitted = False
-    if state.exists:
-        enter_ts, scroll_ts, emitted, last_ts = state.get
-    closes = []
-    for pdf in batches:
-        latest = pdf["event_ts"].max()
-        last_ts = latest if last_ts is None or latest > last_ts else last_ts
-        e = pdf.loc[pdf["event_type"] == "enter", "event_ts"]
-        s = pdf.loc[pdf["event_type"] == "scroll", "event_ts"]
-        if len(e):
-            enter_ts = min([t for t in [enter_ts, e.min()] if t is not None and not pd.isna(t)])
-        if len(s):
-            scroll_ts = min([t for t in [scroll_ts, s.min()] if t is not None and not pd.isna(t)])
-        closes.append(pdf.loc[pdf["event_type"].isin(["complete", "exit"])])
-    close = pd.concat(closes) if closes else pd.DataFrame()
-    if len(close) and not emitted:
-        first = close.assign(_r=close["scroll_ratio"].isna()).sort_values(
-            ["event_ts", "_r", "scroll_ratio"], kind="mergesort"
-        ).iloc[0]
-        emitted = True
-        yield pd.DataFrame(
-            {
-                "user_id": [key[0]], "session_id": [key[1]], "episode_index_in_session": [key[2]],
-                "enter_ts": [enter_ts], "scroll_ts": [scroll_ts], "end_ts": [first["event_ts"]],
-                "outcome": [first["event_type"]],
-                "scroll_ratio": [None if pd.isna(first["scroll_ratio"]) else float(first["scroll_ratio"])],
-                "duration": [None if pd.isna(first["duration"]) else int(first["duration"])],
-            }
-        )
-    state.update((enter_ts, scroll_ts, emitted, last_ts))
-    # Expire once the watermark passes the read's latest event time.
-    last_ms = int(pd.Timestamp(last_ts).value // 1_000_000)
-    state.setTimeoutTimestamp(max(last_ms, state.getCurrentWatermarkMs() + 1))
-
-
-def stream_read_assembly(events: DataFrame, watermark: str = "30 days") -> DataFrame:
-    """Emit each read once, when its first closing record arrives.
-
-    State per read holds two times and a flag, and is dropped once the
-    watermark passes it.
-    """
-    ev = timed_events(events, watermark)
-    for k in READ_KEY:
-        ev = ev.where(F.col(k).isNotNull())
-    ev = ev.select(*READ_KEY, "event_type", "event_ts", "scroll_ratio", "duration")
-    return ev.groupBy(*READ_KEY).applyInPandasWithState(
-        _assemble, READ_OUT, READ_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )

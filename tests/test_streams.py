@@ -99,7 +99,7 @@ def test_read_assembly_emits_each_closed_read_once(spark, scratch):
         _payload(timestamp="2026-02-01T00:00:00", event_type="enter"),
         _payload(timestamp="2026-02-01T00:00:10", event_type="scroll", scroll_ratio=0.5, duration=30),
     ])
-    out = stateful.stream_read_assembly(parse_stream(read_messages(spark, "parquet", {"path": src})), "1 day")
+    out = keyed.stream_read_assembly(parse_stream(read_messages(spark, "parquet", {"path": src})), "1 day")
     _run(spark, out, f"{scratch}/out", f"{scratch}/ckpt")
     assert spark.read.parquet(f"{scratch}/out").count() == 0
     close = _payload(timestamp="2026-02-01T00:00:40", event_type="exit", scroll_ratio=0.5, duration=30,
