@@ -344,3 +344,24 @@ def read_stage_funnel(reads: DataFrame, by: str = "device_type") -> DataFrame:
         ratio(F.col("closed"), F.col("reads")).alias("close_share"),
         ratio(F.col("completed"), F.col("closed")).alias("completion_rate"),
     )
+
+
+def title_reader_survival(reads: DataFrame) -> DataFrame:
+    """How far readers get in each title: per episode that was read, who got there and who went no further.
+
+    A reader reaches every episode up to the furthest one that they opened, skipped
+    ones too.  ``survival`` is the share of the title's readers who reach an episode
+    and ``stop_rate`` the share of those who have opened none after it.  At a title's
+    newest episode these readers may only be waiting for the next.
+    """
+    opened = reads.where(F.col("webtoon_id").isNotNull()).withColumn("episode_no", episode_no("episode_id", "webtoon_id"))
+    # One row per reader and episode, so a reader has no more rows here than the title has episodes.
+    once = opened.where(F.col("episode_no").isNotNull()).select("webtoon_id", "user_id", "episode_no").distinct()
+    furthest = F.max("episode_no").over(Window.partitionBy("webtoon_id", "user_id"))
+    per = once.withColumn("last", F.col("episode_no") == furthest).groupBy("webtoon_id", "episode_no").agg(
+        F.count(F.lit(1)).alias("readers"), F.count_if("last").alias("stopped"))
+    title = Window.partitionBy("webtoon_id")
+    reached = F.sum("stopped").over(title.orderBy(F.desc("episode_no")))
+    return per.withColumn("reached", reached).select(
+        "webtoon_id", "episode_no", "readers", "reached", "stopped",
+        ratio(F.col("reached"), F.sum("stopped").over(title)).alias("survival"), ratio(F.col("stopped"), F.col("reached")).alias("stop_rate"))

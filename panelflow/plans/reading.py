@@ -125,6 +125,10 @@ def next_episode_continuation(spark, tables_dir) -> DataFrame:
     return metrics.next_episode_continuation(reads(spark, tables_dir))
 
 
+def title_reader_survival(spark, tables_dir) -> DataFrame:
+    return metrics.title_reader_survival(reads(spark, tables_dir))
+
+
 def binge_sessions(spark, tables_dir) -> DataFrame:
     return metrics.binge_sessions(reads(spark, tables_dir))
 

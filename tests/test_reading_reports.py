@@ -53,11 +53,11 @@ def reads(events):
         if r["event_type"] in STAGES and r["episode_index_in_session"] is not None:
             grouped[r["user_id"], r["session_id"], r["episode_index_in_session"]].append(r)
     out = []
-    for (user, session, _), rows in grouped.items():
+    for (user, session, index), rows in grouped.items():
         rows.sort(key=lambda r: (r["at"], *[last_if_null(r[c]) for c in ("scroll_ratio", "duration", "webtoon_id", "episode_id")]))
         closing = [r for r in rows if r["event_type"] in ("complete", "exit")]
         measured = (closing or [r for r in rows if r["event_type"] == "scroll"] or [{}])[0]
-        read = {"user_id": user, "session_id": session, "webtoon_id": rows[0]["webtoon_id"], "episode_id": rows[0]["episode_id"],
+        read = {"user_id": user, "session_id": session, "index": index, "webtoon_id": rows[0]["webtoon_id"], "episode_id": rows[0]["episode_id"],
                 "start": min((r["at"] for r in rows if r["event_type"] == "enter"), default=None),
                 "outcome": closing[0]["event_type"] if closing else None,
                 "scroll_ratio": measured.get("scroll_ratio"), "duration": measured.get("duration")}
@@ -67,6 +67,13 @@ def reads(events):
     return out
 
 
+def episode_no(read):
+    """The number in an episode id that continues its title's id."""
+    number = (read["episode_id"] or "").removeprefix(f"{read['webtoon_id']}_ep_")
+    plain = number.isascii() and number.isdigit() and number == str(int(number))
+    return int(number) if plain and read["episode_id"] != number else None
+
+
 def mean(values):
     known = [v for v in values if v is not None]
     return sum(known) / len(known) if known else None
@@ -187,3 +194,69 @@ def test_reads_assembled_from_the_stream(spark, tables_dir):
     rows = streams.stream_read_assembly(spark, tables_dir).collect()
     got = {(r.user_id, r.session_id, r.episode_index_in_session): (r.enter_ts, r.scroll_ts, r.end_ts, r.outcome, r.scroll_ratio) for r in rows}
     assert len(rows) == len(got) and got == expected
+
+
+def test_readers_left_at_each_episode(spark, tables_dir, reads):
+    opened = defaultdict(lambda: defaultdict(set))
+    for r in reads:
+        if r["webtoon_id"] is not None and episode_no(r) is not None:
+            opened[r["webtoon_id"]][r["user_id"]].add(episode_no(r))
+    expected = {}
+    for title, readers in opened.items():
+        for n in set().union(*readers.values()):
+            reached = sum(max(e) >= n for e in readers.values())
+            stopped = sum(max(e) == n for e in readers.values())
+            expected[title, n] = [sum(n in e for e in readers.values()), reached, stopped, reached / len(readers), stopped / reached]
+    got = {(r.webtoon_id, r.episode_no): list(r[2:]) for r in reading.title_reader_survival(spark, tables_dir).collect()}
+    assert expected and got.keys() == expected.keys() and all(got[k] == pytest.approx(v) for k, v in expected.items())
+
+
+def test_continued_episodes(spark, tables_dir, reads):
+    at = {(r["user_id"], r["session_id"], r["index"]): r for r in reads}
+    expected = defaultdict(lambda: [0, 0, 0])
+    for (user, session, index), r in at.items():
+        after = at.get((user, session, index + 1))
+        if r["webtoon_id"] is not None:
+            done = r["outcome"] == "complete"
+            goes_on = done and after and after["webtoon_id"] == r["webtoon_id"] and None not in (episode_no(r), episode_no(after)) \
+                and episode_no(after) == episode_no(r) + 1
+            expected[r["webtoon_id"]] = [a + b for a, b in zip(expected[r["webtoon_id"]], (1, done, bool(goes_on)))]
+    rows = reading.next_episode_continuation(spark, tables_dir).collect()
+    assert {r.webtoon_id: [r.reads, r.completed, r.continued] for r in rows} == expected
+    assert all(r.continuation_rate == (pytest.approx(r.continued / r.completed) if r.completed else None) for r in rows)
+
+
+def test_binges(spark, tables_dir, reads):
+    visits = defaultdict(list)
+    for r in sorted(reads, key=lambda r: r["index"]):
+        visits[r["user_id"], r["session_id"]].append(r)
+    expected = {}
+    for key, found in visits.items():
+        numbers = [episode_no(r) for r in found]
+        if len(found) >= 3 and len({r["webtoon_id"] for r in found}) == 1 and found[0]["webtoon_id"] is not None:
+            consecutive = None not in numbers and all(b == a + 1 for a, b in zip(numbers, numbers[1:]))
+            expected[key] = found[0]["webtoon_id"], len(found), sum(r["outcome"] == "complete" for r in found), consecutive
+    rows = reading.binge_sessions(spark, tables_dir).collect()
+    assert {(r.user_id, r.session_id): (r.webtoon_id, r.reads, r.completions, r.consecutive) for r in rows} == expected
+
+
+def test_weekly_retention(spark, tables_dir, reads):
+    weeks = defaultdict(set)
+    for r in reads:
+        if r["start"]:
+            weeks[r["user_id"]].add(r["start"].date() - r["start"].weekday() * DAY)
+    users = Counter((min(w), (week - min(w)).days // 7) for w in weeks.values() for week in w)
+    rows = reading.weekly_retention_cohorts(spark, tables_dir).collect()
+    assert {(r.cohort_week, r.week_offset): (r.users, r.cohort_size) for r in rows} == {k: (n, users[k[0], 0]) for k, n in users.items()}
+
+
+def test_running_title_counts_continue_after_a_restart(spark, tables_dir, scratch):
+    counts = defaultdict(Counter)
+    for record in records(tables_dir, distinct=False):
+        r = payload(record["value"])
+        if isinstance(r.get("webtoon_id"), str):
+            counts[r["webtoon_id"]][r.get("event_type")] += 1
+    expected = {t: (c["enter"], c["complete"], c["complete"] / c["enter"] if c["enter"] else None) for t, c in counts.items()}
+    for _ in range(2):
+        rows = streams.stream_title_completion(spark, tables_dir, scratch + "/counts").collect()
+        assert {r.webtoon_id: (r.enters, r.completes, r.completion_rate) for r in rows} == expected

@@ -23,8 +23,9 @@ def stored(tables_dir, table):
             for r in pq.read_table(f"{tables_dir}/{table}.parquet").to_pylist()]
 
 
-def records(tables_dir):
-    return list({(r["topic"], r["partition"], r["offset"]): r for r in stored(tables_dir, "messages")}.values())
+def records(tables_dir, distinct=True):
+    found = stored(tables_dir, "messages")
+    return list({(r["topic"], r["partition"], r["offset"]): r for r in found}.values()) if distinct else found
 
 
 def payload(value):
