@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelflow.functions.repair import listed_spelling
@@ -19,20 +19,25 @@ def keyed_events(events: DataFrame) -> DataFrame:
     return events.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in EVENT_KEY]))
 
 
-def merge_events(events: DataFrame) -> DataFrame:
+def _precedence(fields: list[str]) -> Column:
+    """Of rows that tell of the same event, the one with the smallest of these structs counts."""
+    parts = [F.when(F.col("source") == "log", 0).when(F.col("source") == "messages", 1).otherwise(2).alias("__rank")]
+    for f in fields:
+        parts += [F.col(f).isNull().alias("__n_" + f), F.col(f).alias(f)]
+    return F.struct(*parts, F.col("source").alias("source"))
+
+
+def merge_events(events: DataFrame, dealt_by: tuple[str, ...] = ()) -> DataFrame:
     """One row per event key: rows of source ``log`` win over ``messages``, and both over others.
 
     Among equals the smallest row wins: rows compare in schema order with nulls last; text compares by code points.
     Rows without a full key are left out.  Merging the result with the same rows
-    again gives the same result.
+    again gives the same result.  ``dealt_by`` names columns that follow from the key
+    and by which the rows are dealt out already; they are kept.
     """
-    parts = [F.when(F.col("source") == "log", 0).when(F.col("source") == "messages", 1).otherwise(2).alias("__rank")]
-    for f in EVENT_FIELDS:
-        parts += [F.col(f).isNull().alias("__n_" + f), F.col(f).alias(f)]
-    parts.append(F.col("source").alias("source"))
-    best = keyed_events(events).groupBy(*[F.col(k).alias("__k_" + k) for k in EVENT_KEY]).agg(
-        F.min(F.struct(*parts)).alias("row"))
-    return best.select(*[F.col("row." + f).alias(f) for f in EVENT_FIELDS], F.col("row.source").alias("source"))
+    others = [f for f in EVENT_FIELDS if f not in EVENT_KEY]
+    best = keyed_events(events).groupBy(*EVENT_KEY, *dealt_by).agg(F.min(_precedence(others)).alias("row"))
+    return best.select(*dealt_by, *[F.col(f if f in EVENT_KEY else "row." + f).alias(f) for f in EVENT_FIELDS], F.col("row.source").alias("source"))
 
 
 def _of_readers(events: DataFrame, user_ids: list[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -94,13 +99,14 @@ def lost_events(events: DataFrame) -> DataFrame:
     without a scroll gives the scroll.  An event is not lost if a row with its session
     and time could be it, its index or type being null.
     """
-    merged = merge_events(events).where("event_type in ('scroll', 'complete', 'exit')")
-    row = F.struct(*EVENT_FIELDS)
-    reads = merged.groupBy("session_id", "episode_index_in_session").agg(
-        F.count_if(F.col("event_type") == "scroll").alias("scrolls"),
-        F.count_if(F.col("event_type") != "scroll").alias("closings"), F.min(row).alias("row"),
-    ).where("scrolls + closings = 1")
-    copied = reads.select("scrolls", "row.*").withColumn("event_ts", event_time("timestamp")).where(
+    read = ["session_id", "episode_index_in_session"]
+    staged = keyed_events(events).where("event_type in ('scroll', 'complete', 'exit')")
+    # The types alone show which reads lack an event; only their rows are merged.
+    has = {kind: F.max((F.col("event_type") == kind).cast("int")) for kind in ("scroll", "complete", "exit")}
+    reads = staged.groupBy(*read).agg(has["scroll"].alias("scrolls"), (has["complete"] + has["exit"]).alias("closings")).where(
+        "scrolls + closings = 1").select(*read)
+    copied = merge_events(staged.join(reads, read, "left_semi")).withColumn(
+        "scrolls", (F.col("event_type") == "scroll").cast("int")).withColumn("event_ts", event_time("timestamp")).where(
         "event_ts is not null and scroll_ratio is not null and duration is not null")
     shift = F.make_dt_interval(secs=F.when(F.col("scrolls") == 1, F.col("duration")).otherwise(-F.col("duration")))
     scroll = F.col("scrolls") == 0

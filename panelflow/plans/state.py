@@ -5,6 +5,8 @@ Every update may be repeated, after a crash too, and then changes nothing.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,7 +17,7 @@ from panelflow.operators.sessions import attribute_periods
 from panelflow.operators.upkeep import erase_readers, events_of_readers, merge_events
 from panelflow.schema import EVENT_FIELDS, EVENT_KEY, EVENT_SCHEMA, READ_KEY
 from panelflow.session import written_once
-from panelflow.sources.buckets import bucket_count, bucket_of, read_buckets, upsert, write_buckets
+from panelflow.sources.buckets import DEALT_BY, bucket_count, bucket_of, read_buckets, upsert, write_buckets
 from panelflow.sources.sinks import write_partitioned
 from panelflow.sources.stored import read_current, replace_table
 from panelflow.sources.tables import read_or_empty
@@ -34,7 +36,7 @@ def event_table(spark: SparkSession, path: str) -> DataFrame:
 
 def merge_into_event_table(spark: SparkSession, path: str, events: DataFrame, buckets: int = 64) -> DataFrame:
     """Upsert events (18 fields and ``source``) so that the table holds each event once."""
-    upsert(events.select(*EVENT_TABLE.names), path, EVENT_KEY, merge_events, buckets)
+    upsert(events.select(*EVENT_TABLE.names), path, EVENT_KEY, partial(merge_events, dealt_by=DEALT_BY), buckets, keeps_deal=True)
     return event_table(spark, path)
 
 
@@ -56,7 +58,7 @@ def refresh_read_table(spark: SparkSession, path: str, events: DataFrame, bucket
     touch are made anew without their earlier events.
     """
     fresh = read_minima(usable_events(events))
-    upsert(fresh, path, READ_KEY, merged_minima, buckets)
+    upsert(fresh, path, READ_KEY, partial(merged_minima, dealt_by=DEALT_BY), buckets, keeps_deal=True)
     return finished_reads(read_buckets(spark, path, fresh.schema)).select(*READ_COLUMNS)
 
 

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from panelflow.sources.stored import matching_paths, read_current, replace_table
 
 PLACES = "bucket int, buckets int, folder string"
+#: Columns by which :func:`upsert` deals rows out before a merge that keeps them.
+DEALT_BY = ("bucket", "part")
 
 
 def bucket_of(keys: list[str], buckets: int) -> Column:
@@ -44,9 +46,12 @@ def write_buckets(rows: DataFrame, path: str, keys: list[str], replaced: Iterabl
     One job at a time may write to a table: a second one fails instead of undoing
     the first.
     """
+    _replace(rows.withColumn("bucket", bucket_of(keys, buckets)).repartition(buckets, "bucket"), path, replaced, buckets)
+
+
+def _replace(rows: DataFrame, path: str, replaced: Iterable[int] | None, buckets: int) -> None:
     spark, folder = rows.sparkSession, uuid.uuid4().hex
-    rows.withColumn("bucket", bucket_of(keys, buckets)).repartition(buckets, "bucket").write.partitionBy("bucket").parquet(
-        f"{path}/rows/{folder}")
+    rows.write.partitionBy("bucket").parquet(f"{path}/rows/{folder}")
     replaced = range(buckets) if replaced is None else set(replaced)
     filled = {int(p.rsplit("=", 1)[1]) for p in matching_paths(spark, f"{path}/rows/{folder}/bucket=*")}
     places = {p.bucket: p.folder for p in read_current(spark, f"{path}/places", PLACES).collect()}
@@ -54,17 +59,27 @@ def write_buckets(rows: DataFrame, path: str, keys: list[str], replaced: Iterabl
     replace_table(spark.createDataFrame([(b, buckets, f) for b, f in places.items()], PLACES).coalesce(1), f"{path}/places")
 
 
-def upsert(rows: DataFrame, path: str, keys: list[str], merge: Callable[[DataFrame], DataFrame], buckets: int = 64) -> None:
+def upsert(rows: DataFrame, path: str, keys: list[str], merge: Callable[[DataFrame], DataFrame], buckets: int = 64,
+           keeps_deal: bool = False) -> None:
     """Bring ``rows`` into the table: ``merge`` makes one row of all that have the same key.
 
     Only the buckets that hold a key of ``rows`` are read and written.  ``buckets``
     counts for a new table; each should fit the memory of a few tasks.
+
+    With ``keeps_deal``, ``merge`` groups by the columns ``DEALT_BY`` too and keeps them,
+    which saves a second shuffle of all rows.
     """
     spark = rows.sparkSession
     buckets = bucket_count(spark, path) or buckets
     touched = [r[0] for r in rows.select(bucket_of(keys, buckets)).distinct().collect()]
     stored = read_buckets(spark, path, rows.schema, touched)
-    write_buckets(merge(stored.unionByName(rows)), path, keys, touched, buckets)
+    together = stored.unionByName(rows)
+    if keeps_deal:
+        part = F.pmod(F.shiftright(F.xxhash64(*keys), 32), F.lit(16)).cast("int")
+        dealt = together.withColumns({"bucket": bucket_of(keys, buckets), "part": part}).repartition(*DEALT_BY)
+        _replace(merge(dealt).drop("part"), path, touched, buckets)
+    else:
+        write_buckets(merge(together), path, keys, touched, buckets)
 
 
 def unused_folders(spark: SparkSession, path: str) -> list[str]:
