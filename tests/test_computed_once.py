@@ -1,17 +1,42 @@
 """Costly steps run once for each row, and no task gets more than its part."""
 
+import datetime as dt
 
 from pyspark.sql import functions as F
 
+from panelflow.operators import models
 from panelflow.operators.upkeep import merge_events
 from panelflow.sources.buckets import DEALT_BY
 from tests.helpers import event, events_df
 
+START = dt.datetime(2026, 2, 1)
+
 
 def plan(df, kind="optimizedPlan"):
     return getattr(df._jdf.queryExecution(), kind)().toString()
 
 
+def counted_reads(spark):
+    """Made-up reads, and a count of how many of them were computed."""
+    count = spark.sparkContext.accumulator(0)
+
+    def noted(ratio):
+        count.add(1)
+        return ratio
+
+    rows = [(f"u{i % 7}", f"s{i}", 1, "w", START + dt.timedelta(hours=i), "exit" if i % 3 else "complete", 0.3 if i % 3 else 0.95, 60,
+             "search", "iOS", "2.0.0", "KR", False, True) for i in range(70)]
+    reads = spark.createDataFrame(rows, "user_id string, session_id string, episode_index_in_session int, webtoon_id string, enter_ts timestamp, "
+                                  "outcome string, scroll_ratio double, duration int, referrer string, device_type string, app_version string, "
+                                  "country string, is_returning_episode boolean, thumbnail_clicked boolean")
+    return reads.withColumn("scroll_ratio", F.udf(noted, "double").asNondeterministic()("scroll_ratio")), count
+
+
+def test_the_risk_model_computes_its_reads_once(spark):
+    reads, count = counted_reads(spark)
+    assert models.dropoff_risk_model(reads).count() == 14 and count.value == 70
+
+
 def test_merging_rows_dealt_by_bucket_needs_no_second_shuffle(spark):
     rows = events_df(spark, [event(event_type="enter")] * 2).withColumns({"source": F.lit("log"), "bucket": F.lit(1), "part": F.lit(2)})
     merged = merge_events(rows.repartition(*DEALT_BY), dealt_by=DEALT_BY)
