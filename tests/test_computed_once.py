@@ -37,6 +37,11 @@ def test_the_risk_model_computes_its_reads_once(spark):
     assert models.dropoff_risk_model(reads).count() == 14 and count.value == 70
 
 
+def test_reader_segments_compute_their_reads_once(spark):
+    reads, count = counted_reads(spark)
+    assert models.reader_segments(reads, k=2).count() == 7 and count.value == 70
+
+
 def test_merging_rows_dealt_by_bucket_needs_no_second_shuffle(spark):
     rows = events_df(spark, [event(event_type="enter")] * 2).withColumns({"source": F.lit("log"), "bucket": F.lit(1), "part": F.lit(2)})
     merged = merge_events(rows.repartition(*DEALT_BY), dealt_by=DEALT_BY)
