@@ -26,8 +26,8 @@ def listed_spelling(field: str, text: Column) -> Column:
     A referrer is compared without its query string.
     """
     compared = F.substring_index(text, "?", 1) if field == "referrer" else text
-    listed = F.filter(F.array(*map(F.lit, DOMAINS[field])), lambda v: ascii_lower(v) == ascii_lower(F.trim(compared)))
-    return F.coalesce(F.get(listed, 0), text)
+    listed = F.create_map(*[F.lit(v) for value in DOMAINS[field] for v in (value.lower(), value)])
+    return F.coalesce(F.try_element_at(listed, ascii_lower(F.trim(compared))), text)
 
 
 def repaired_event(payload: Column) -> Column:

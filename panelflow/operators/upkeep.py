@@ -66,7 +66,9 @@ def clean_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     only in that, or in how they write the same instant, become one.
     """
     fixed = {f: listed_spelling(f, F.col(f)) if f in DOMAINS else F.col(f) for f in EVENT_FIELDS}
-    checked = events.select(F.struct(*EVENT_FIELDS).alias("stored"), *[c.alias(f) for f, c in fixed.items()]).withColumn("rules", broken_rules())
+    # As output of a generator, repaired fields and rules are computed once for each row, not again in every use.
+    repaired = events.select(F.struct(*EVENT_FIELDS).alias("stored"), F.inline(F.array(F.struct(*[c.alias(f) for f, c in fixed.items()]))))
+    checked = repaired.select("*", F.explode(F.array(broken_rules())).alias("rules"))
     typed = {"signup_date": iso_date("signup_date").alias("signup_day"), "last_date": iso_date("last_date").alias("last_day"),
              "timestamp": event_time("timestamp").alias("event_ts")}
     clean = checked.where(F.size("rules") == 0).select(*[typed.get(f, F.col(f)) for f in EVENT_FIELDS]).distinct()

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from panelflow.operators import models
-from panelflow.operators.upkeep import merge_events
+from panelflow.operators.upkeep import clean_events, merge_events
 from panelflow.sources.buckets import DEALT_BY
 from tests.helpers import event, events_df
 
@@ -47,3 +47,9 @@ def test_merging_rows_dealt_by_bucket_needs_no_second_shuffle(spark):
     merged = merge_events(rows.repartition(*DEALT_BY), dealt_by=DEALT_BY)
     assert merged.count() == 1
     assert plan(merged, "executedPlan").count("Exchange") == 1
+
+
+def test_repaired_fields_are_not_computed_again_by_the_filter(spark):
+    clean, rejected = clean_events(events_df(spark, [event(event_type="enter")]))
+    for rows in (clean, rejected):
+        assert "Filter (size(rules#" in plan(rows)
