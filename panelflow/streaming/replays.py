@@ -16,13 +16,21 @@ from panelflow.sources.tables import read_or_empty
 RANGES = "topic string, partition int, low bigint, high bigint"
 
 
-def joined_ranges(ranges: DataFrame) -> DataFrame:
-    """The same offsets as ``ranges`` (topic, partition, low, high), in as few ranges as possible."""
-    order = Window.partitionBy("topic", "partition").orderBy("low")
+def joined_ranges(ranges: DataFrame, stretch: int = 100_000) -> DataFrame:
+    """The same offsets as ``ranges`` (topic, partition, low, high), in as few ranges as possible.
+
+    Joins them within stretches of offsets first, so that no task sorts all records of a partition.
+    """
+    parts = _joined(ranges.withColumn("stretch", F.floor(F.col("low") / stretch)), ["topic", "partition", "stretch"])
+    return _joined(parts.drop("stretch"), ["topic", "partition"])
+
+
+def _joined(ranges: DataFrame, keys: list[str]) -> DataFrame:
+    order = Window.partitionBy(*keys).orderBy("low")
     before = F.max("high").over(order.rowsBetween(Window.unboundedPreceding, -1))
     begins = F.when(F.col("low") <= before + 1, 0).otherwise(1)
     numbered = ranges.withColumn("begins", begins).withColumn("number", F.sum("begins").over(order))
-    return numbered.groupBy("topic", "partition", "number").agg(F.min("low").alias("low"), F.max("high").alias("high")).drop("number")
+    return numbered.groupBy(*keys, "number").agg(F.min("low").alias("low"), F.max("high").alias("high")).drop("number")
 
 
 def processed(batch: DataFrame, batch_id: int, path: str) -> DataFrame:

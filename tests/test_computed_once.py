@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from panelflow.operators import models
 from panelflow.operators.upkeep import clean_events, merge_events
 from panelflow.sources.buckets import DEALT_BY
+from panelflow.streaming.replays import joined_ranges
 from tests.helpers import event, events_df
 
 START = dt.datetime(2026, 2, 1)
@@ -53,3 +54,10 @@ def test_repaired_fields_are_not_computed_again_by_the_filter(spark):
     clean, rejected = clean_events(events_df(spark, [event(event_type="enter")]))
     for rows in (clean, rejected):
         assert "Filter (size(rules#" in plan(rows)
+
+
+def test_offsets_are_joined_across_stretches(spark):
+    ranges = spark.createDataFrame([("t", 0, n, n) for n in [*range(35), *range(40, 61), 44]], "topic string, partition int, low long, high long")
+    joined = joined_ranges(ranges, stretch=10)
+    assert sorted(map(tuple, joined.collect())) == [("t", 0, 0, 34), ("t", 0, 40, 60)]
+    assert "stretch" in plan(joined)
