@@ -1,6 +1,6 @@
 """Event streams with keyed state and timers: sessions, finished reads, and reads that never close.
 
-State is kept in small entries of fixed size, so a busy key adds entries instead
+State is kept in entries of bounded size, so a busy key adds entries instead
 of growing one of them.  Timers fire when the watermark passes them, which closes
 what is due.  Spark keeps state and timers in the checkpoint; keyed state needs
 the RocksDB state store, which :func:`use_keyed_state` sets.
@@ -8,10 +8,12 @@ the RocksDB state store, which :func:`use_keyed_state` sets.
 
 from __future__ import annotations
 
+import json
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame, GroupedData, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
@@ -20,7 +22,8 @@ from panelflow.schema import READ_KEY
 from panelflow.streaming.stateful import timed_events
 
 MINUTE = 60_000_000
-DAY = 24 * 60 * MINUTE
+HOUR = 60 * MINUTE
+DAY = 24 * HOUR
 
 
 def use_keyed_state(spark: SparkSession) -> None:
@@ -114,6 +117,86 @@ def stream_sessions(events: DataFrame, watermark: str = "30 days", gap_minutes:
                          "events", "reads", "completions")
 
 
+def least(*times: int | None) -> int | None:
+    return min((t for t in times if t is not None), default=None)
+
+
+def frame_rows(frames: Iterable[pd.DataFrame]) -> Iterator[tuple]:
+    for frame in frames:
+        yield from frame.itertuples(index=False)
+
+
+def given(rows: list[tuple], columns: list[str]) -> Iterator[pd.DataFrame]:
+    """The rows as one frame, or none; integers stay exact beside nulls."""
+    if rows:
+        yield pd.DataFrame(rows, columns=columns, dtype=object)
+
+
+def next_hour(micros: int) -> int:
+    """The first full hour after a time, in milliseconds."""
+    return (micros // HOUR + 1) * (HOUR // 1000)
+
+
+class GroupedReads(StatefulProcessor):
+    """State of the reads in one group, as a list of entries with some hundred reads each.
+
+    Asking for state, setting it and setting a timer cost far more than the records of
+    a read, so this is done for many reads at a time.  A micro-batch appends what it
+    tells of each read; states of the same read are joined when they are looked at.
+    Timers fire on full hours, so a group is looked through once an hour at most.
+    """
+
+    def joined(self, a: tuple, b: tuple) -> tuple:
+        """Two states of a read as one."""
+        raise NotImplementedError
+
+    def ends(self, state: tuple) -> int:
+        """The time after which the read's state is no longer needed."""
+        raise NotImplementedError
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.entries = handle.getListState("reads", "reads string")
+
+    def note(self, reads: dict[tuple, tuple], read: tuple, state: tuple) -> None:
+        reads[read] = self.joined(reads[read], state) if read in reads else state
+
+    def stored(self) -> dict[tuple, tuple]:
+        reads: dict[tuple, tuple] = {}
+        for (entry,) in self.entries.get():
+            for read, state in json.loads(entry):
+                self.note(reads, tuple(read), tuple(state))
+        return reads
+
+    def wake(self, reads: dict[tuple, tuple]) -> None:
+        self.handle.registerTimer(next_hour(min(map(self.ends, reads.values()))))
+
+    def packed(self, reads: dict[tuple, tuple], size: int = 500) -> list[tuple[str]]:
+        rows = list(reads.items())
+        return [(json.dumps(rows[i:i + size]),) for i in range(0, len(rows), size)]
+
+    def append(self, reads: dict[tuple, tuple]) -> None:
+        self.entries.appendList(self.packed(reads))
+        self.wake(reads)
+
+    def take_ended(self, now: int) -> dict[tuple, tuple]:
+        """Remove the reads that have ended by ``now`` from the state and return them."""
+        reads = self.stored()
+        ended = {read: state for read, state in reads.items() if due(self.ends(state)) <= now}
+        left = {read: state for read, state in reads.items() if read not in ended}
+        if left:
+            self.entries.put(self.packed(left))
+            self.wake(left)
+        else:
+            self.entries.clear()
+        return ended
+
+
+def in_groups(events: DataFrame, key: list[str], groups: int = 10_000) -> GroupedData:
+    """Events grouped so that all of a read come together; a running stream must keep its number of groups."""
+    return events.withColumn("read_group", F.pmod(F.xxhash64(*key), F.lit(groups))).groupBy("read_group")
+
+
 class FinishedReads(StatefulProcessor):
     """Per read: its earliest enter and scroll, its latest event, and whether it was given."""
 
@@ -168,46 +251,39 @@ def stream_read_assembly(events: DataFrame, watermark: str = "30 days") -> DataF
                            "outcome", "scroll_ratio", "duration")
 
 
-class OpenReads(StatefulProcessor):
-    """Per read: when it began, whether it was scrolled and whether it was closed."""
+class OpenReads(GroupedReads):
+    """Per read: its earliest event, when it began, whether it was scrolled and whether it was closed."""
 
     def __init__(self, patience: int):
         self.patience = patience
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.read = handle.getValueState("read", "first long, started long, scrolled boolean, closed boolean")
+    def joined(self, a: tuple, b: tuple) -> tuple:
+        return min(a[0], b[0]), least(a[1], b[1]), a[2] or b[2], a[3] or b[3]
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        first, started, scrolled, closed = before = self.read.get() or (None, None, False, False)
-        for row in rows:
-            first = row.at if first is None else min(first, row.at)
-            if row.event_type in ("complete", "exit"):
-                closed = True
-            else:
-                started = row.at if started is None else min(started, row.at)
-                scrolled = scrolled or row.event_type == "scroll"
-        if (first, started, scrolled, closed) != tuple(before):
-            self.read.update((first, started, scrolled, closed))
-            if before[0] is None or first < before[0]:
-                if before[0] is not None:
-                    self.handle.deleteTimer(due(before[0] + self.patience))
-                self.handle.registerTimer(due(first + self.patience))
+    def ends(self, state: tuple) -> int:
+        return state[0] + self.patience
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        fresh: dict[tuple, tuple] = {}
+        for row in frame_rows(rows):
+            closing = row.event_type in ("complete", "exit")
+            self.note(fresh, (row.session_id, row.episode_index_in_session),
+                      (row.at, None if closing else row.at, row.event_type == "scroll", closing))
+        self.append(fresh)
         return iter(())
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        _, started, scrolled, closed = self.read.get()
-        self.read.clear()
-        if not closed:
-            yield Row(session_id=key[0], episode_index_in_session=key[1], started=started, last_stage="scroll" if scrolled else "enter")
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        ended = self.take_ended(timerValues.getCurrentWatermarkInMs())
+        unclosed = [(*read, started, "scroll" if scrolled else "enter") for read, (_, started, scrolled, closed) in ended.items() if not closed]
+        return given(unclosed, ["session_id", "episode_index_in_session", "started", "last_stage"])
 
 
 def stream_unclosed_reads(events: DataFrame, closed: DataFrame, watermark: str = "30 days", patience_days: int = 1) -> DataFrame:
     """Reads that began but were never closed: session_id, episode_index_in_session, started_at, last_stage.
 
-    A read may take ``patience_days``.  It is given once, when the watermark has
-    passed that; a closing event that comes in time prevents it, in any order of
-    arrival.  ``closed`` holds stored events; reads that they close are left out.
+    A read may take ``patience_days``.  It is given once, within an hour after the
+    watermark has passed that; a closing event that comes in time prevents it, in any
+    order of arrival.  ``closed`` holds stored events; reads that they close are left out.
     """
     use_keyed_state(events.sparkSession)
     key = ["session_id", "episode_index_in_session"]
@@ -215,7 +291,7 @@ def stream_unclosed_reads(events: DataFrame, closed: DataFrame, watermark: str =
         F.col("event_ts").isNotNull() & F.col("session_id").isNotNull() & F.col("episode_index_in_session").isNotNull()
         & F.col("event_type").isin("enter", "scroll", "complete", "exit")
     ).withWatermark("event_ts", watermark).select(*key, "event_type", "event_ts", F.unix_micros("event_ts").alias("at"))
-    waiting = timed.groupBy(*key).transformWithState(
+    waiting = in_groups(timed, key).transformWithStateInPandas(
         OpenReads(patience_days * DAY), "session_id string, episode_index_in_session int, started long, last_stage string",
         "append", "eventTime")
     known = closed.where(F.col("event_type").isin("complete", "exit")).select(*key)

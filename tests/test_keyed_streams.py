@@ -2,6 +2,8 @@ import datetime as dt
 import json
 from collections import defaultdict
 
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from panelflow.functions.timefmt import event_time
@@ -100,3 +102,55 @@ def test_a_read_is_reported_once_and_not_if_its_close_comes_in_time(spark, scrat
         write(spark, source, [dict(session_id="new", timestamp=at(27 * 60 + i), event_type="exit")], 6 + i)
         found = run(spark, stream, scratch)
     assert [tuple(r) for r in found] == [("lost", 1, NIGHT, "scroll")]
+
+
+class Kept:
+    """State and timers of one group in memory, with a count of the calls."""
+
+    def __init__(self):
+        self.rows, self.timers, self.calls = [], [], 0
+
+    def getListState(self, name, schema):
+        return self
+
+    def get(self):
+        self.calls += 1
+        return iter(self.rows)
+
+    def put(self, rows):
+        self.calls, self.rows = self.calls + 1, list(rows)
+
+    def appendList(self, rows):
+        self.put(self.rows + list(rows))
+
+    def clear(self):
+        self.put([])
+
+    def registerTimer(self, at):
+        self.calls += 1
+        self.timers.append(at)
+
+    def getCurrentWatermarkInMs(self):
+        return self.timers[-1]
+
+
+@pytest.mark.parametrize("kind", ["open"])
+def test_many_reads_take_few_calls_to_state(kind):
+    processor, kept, reads = keyed.FinishedReads() if kind == "finished" else keyed.OpenReads(keyed.DAY), Kept(), 2000
+    processor.init(kept)
+
+    def arrive(stage, minute, sessions):
+        rows = [("u", f"s{i}", 1, stage, False, 0.5, True, 0, minute * keyed.MINUTE) for i in sessions]
+        frame = pd.DataFrame(rows, columns=["user_id", "session_id", "episode_index_in_session", "event_type", "no_ratio", "ratio",
+                                            "no_duration", "seconds", "at"])
+        return [r for given in processor.handleInputRows((1,), iter([frame]), kept) for r in given.itertuples(index=False)]
+
+    assert arrive("enter", 1, range(reads)) == []
+    closed = arrive("exit", 2, range(1, reads)) + arrive("exit", 3, range(1, reads))
+    left = [tuple(r) for given in processor.handleExpiredTimer((1,), kept, None) for r in given.itertuples(index=False)]
+    if kind == "finished":
+        assert len(closed) == reads - 1
+        assert tuple(closed[0]) == ("u", "s1", 1, keyed.MINUTE, None, 2 * keyed.MINUTE, "exit", 0.5, None)
+    else:
+        assert left == [("s0", 1, keyed.MINUTE, "enter")]
+    assert kept.rows == [] and kept.calls <= 10
