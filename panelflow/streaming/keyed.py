@@ -197,41 +197,35 @@ def in_groups(events: DataFrame, key: list[str], groups: int = 10_000) -> Groupe
     return events.withColumn("read_group", F.pmod(F.xxhash64(*key), F.lit(groups))).groupBy("read_group")
 
 
-class FinishedReads(StatefulProcessor):
+class FinishedReads(GroupedReads):
     """Per read: its earliest enter and scroll, its latest event, and whether it was given."""
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.read = handle.getValueState("read", "enter long, scroll long, latest long, given boolean")
+    def joined(self, a: tuple, b: tuple) -> tuple:
+        return least(a[0], b[0]), least(a[1], b[1]), max(a[2], b[2]), a[3] or b[3]
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        enter, scroll, latest, given = before = self.read.get() or (None, None, None, False)
-        close = None
-        for row in rows:
-            latest = row.at if latest is None else max(latest, row.at)
-            if row.event_type == "enter":
-                enter = row.at if enter is None else min(enter, row.at)
-            elif row.event_type == "scroll":
-                scroll = row.at if scroll is None else min(scroll, row.at)
-            else:
-                # Nulls come last, each behind a flag.
-                order = [row.at]
-                for value in (row.scroll_ratio, row.event_type, row.duration):
-                    order += [value is None, value]
-                close = order if close is None else min(close, order)
-        if close and not given:
-            given = True
-            at, _, ratio, _, outcome, _, duration = close
-            yield Row(**dict(zip(READ_KEY, key)), enter=enter, scroll=scroll, end=at, outcome=outcome, scroll_ratio=ratio, duration=duration)
-        if (enter, scroll, latest, given) != tuple(before):
-            self.read.update((enter, scroll, latest, given))
-        if latest != before[2]:
-            if before[2] is not None:
-                self.handle.deleteTimer(due(before[2]))
-            self.handle.registerTimer(due(latest))
+    def ends(self, state: tuple) -> int:
+        return state[2]
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        self.read.clear()
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        fresh: dict[tuple, tuple] = {}
+        closes: dict[tuple, tuple] = {}
+        for row in frame_rows(rows):
+            read, kind = (row.user_id, row.session_id, row.episode_index_in_session), row.event_type
+            self.note(fresh, read, (row.at if kind == "enter" else None, row.at if kind == "scroll" else None, row.at, False))
+            if kind not in ("enter", "scroll"):
+                close = (row.at, row.no_ratio, row.ratio, kind, row.no_duration, row.seconds)
+                closes[read] = min(closes.get(read, close), close)
+        known, finished = self.stored() if closes else {}, []
+        for read, (at, no_ratio, ratio, outcome, no_duration, seconds) in closes.items():
+            enter, scroll, latest, done = self.joined(known[read], fresh[read]) if read in known else fresh[read]
+            if not done:
+                fresh[read] = (enter, scroll, latest, True)
+                finished.append((*read, enter, scroll, at, outcome, None if no_ratio else ratio, None if no_duration else seconds))
+        self.append(fresh)
+        return given(finished, [*READ_KEY, "enter", "scroll", "end", "outcome", "scroll_ratio", "duration"])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        self.take_ended(timerValues.getCurrentWatermarkInMs())
         return iter(())
 
 
@@ -239,12 +233,15 @@ def stream_read_assembly(events: DataFrame, watermark: str = "30 days") -> DataF
     """Each read once, when its first closing record arrives: stage times, outcome and measures.
 
     Of closing records that arrive together the earliest counts, then the one with the
-    least scroll ratio.  A read's state is dropped when the watermark passes it.
+    least scroll ratio.  A read's state is dropped within an hour after the watermark passes it.
     """
     use_keyed_state(events.sparkSession)
     timed = timed_events(events, watermark).where(F.col("event_type").isin("enter", "scroll", "complete", "exit")).dropna(subset=READ_KEY)
-    finished = timed.select(*READ_KEY, "event_type", "scroll_ratio", "duration", "event_ts", F.unix_micros("event_ts").alias("at")).groupBy(
-        *READ_KEY).transformWithState(
+    # Nulls come last, each behind a flag.
+    measures = [F.col("scroll_ratio").isNull().alias("no_ratio"), F.coalesce("scroll_ratio", F.lit(0.0)).alias("ratio"),
+                F.col("duration").isNull().alias("no_duration"), F.coalesce("duration", F.lit(0)).alias("seconds")]
+    rows = timed.select(*READ_KEY, "event_type", *measures, "event_ts", F.unix_micros("event_ts").alias("at"))
+    finished = in_groups(rows, READ_KEY).transformWithStateInPandas(
         FinishedReads(), "user_id string, session_id string, episode_index_in_session int, enter long, scroll long, end long, "
         "outcome string, scroll_ratio double, duration int", "append", "eventTime")
     return finished.select(*READ_KEY, *[F.timestamp_micros(c).alias(c + "_ts") for c in ("enter", "scroll", "end")],

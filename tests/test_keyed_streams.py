@@ -134,7 +134,7 @@ class Kept:
         return self.timers[-1]
 
 
-@pytest.mark.parametrize("kind", ["open"])
+@pytest.mark.parametrize("kind", ["finished", "open"])
 def test_many_reads_take_few_calls_to_state(kind):
     processor, kept, reads = keyed.FinishedReads() if kind == "finished" else keyed.OpenReads(keyed.DAY), Kept(), 2000
     processor.init(kept)
