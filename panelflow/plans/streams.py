@@ -13,11 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelflow.functions.codec import COORDINATES, parse_messages
+from panelflow.functions.codec import parse_messages
 from panelflow.operators.quality import broken_rules
 from panelflow.operators.topic import pending_records, start_positions
 from panelflow.schema import EVENT_FIELDS, MESSAGE_SCHEMA
-from panelflow.session import use_utc, work_dir
+from panelflow.session import use_utc, work_dir, written_once
 from panelflow.sources.sinks import folder_publisher, parquet_batch_writer, write_in_order
 from panelflow.sources.stored import read_current, replace_table
 from panelflow.sources.tables import read_messages, read_or_empty, read_table, table_path
@@ -26,7 +26,7 @@ from panelflow.streaming.ingest import (
     ingest_pipeline, ingest_with_quarantine as quarantine_job, microbatch_append, parse_stream,
     reprocess_quarantine as repair_job,
 )
-from panelflow.streaming.lateness import count_late_drops, late_drops
+from panelflow.streaming.lateness import TIMED_RECORD, count_late_drops, late_drops, timed_records
 from panelflow.streaming.replays import record_writer
 
 QUARANTINE = "topic string, partition int, offset bigint, payload string, ingest_batch bigint"
@@ -224,15 +224,17 @@ def stream_late_drop_count(spark, tables_dir, delays=("10 minutes", "1 hour", "6
     """Records that a stream drops as late, per watermark delay and micro-batch.
 
     The export is replayed in order of arrival, one span of time per micro-batch;
-    ``files`` sets how many files a span is written as and read from.
+    ``files`` sets how many files a span is written as and read from.  Payloads are
+    parsed once, before the replay, and not by the stream of every delay.
     """
     run = work_dir(spark, "late_drops")
     use_utc(spark)
-    write_in_order(read_table(spark, tables_dir, "messages"), "timestamp", f"{run}/replay", slices, files)
+    records = written_once(timed_records(read_table(spark, tables_dir, "messages")), "timed_records")
+    write_in_order(records, "arrived", f"{run}/replay", slices, files)
     started = []
     for n, delay in enumerate(delays):
-        topic = read_messages(spark, "parquet", {"path": f"{run}/replay", "maxFilesPerTrigger": str(files)})
-        started.append((delay, count_late_drops(parse_stream(topic, COORDINATES), delay, f"{run}/checkpoint-{n}")))
+        replay = read_messages(spark, "parquet", {"path": f"{run}/replay", "maxFilesPerTrigger": str(files)}, TIMED_RECORD)
+        started.append((delay, count_late_drops(replay, delay, f"{run}/checkpoint-{n}")))
     rows = [(delay, *row) for delay, query in started for row in late_drops(query)]
     return spark.createDataFrame(rows, "delay string, batch_id long, records long, watermark string, dropped long").withColumn(
         "watermark", F.to_timestamp("watermark"))

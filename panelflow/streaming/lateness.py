@@ -3,18 +3,30 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelflow.functions.codec import COORDINATES
-from panelflow.streaming.stateful import timed_events
+from panelflow.functions.timefmt import event_time
+from panelflow.streaming.ingest import parse_stream
 
+TIMED_RECORD = "topic string, partition int, offset bigint, arrived timestamp, user_id string, event_ts timestamp"
 
-def count_late_drops(events: DataFrame, delay: str, checkpoint: str) -> StreamingQuery:
+
+def timed_records(messages: DataFrame) -> DataFrame:
+    """Where each record lies, when it arrived, and its user and event time: all that :func:`count_late_drops` needs."""
+    events = parse_stream(messages.withColumn("arrived", F.col("timestamp")), [*COORDINATES, "arrived"])
+    return events.select(*COORDINATES, "arrived", "user_id", event_time("timestamp").alias("event_ts"))
+
+
+def count_late_drops(records: DataFrame, delay: str, checkpoint: str) -> StreamingQuery:
     """Start a stream that removes repeated records under a watermark, and writes nothing.
 
-    Each late record is dropped on its own, as nothing is summed up before.
+    Takes a stream of :func:`timed_records`; those without a user or event time don't
+    count.  Each late record is dropped on its own, as nothing is summed up before.
     """
-    once = timed_events(events, delay).select(*COORDINATES, "event_ts").dropDuplicates([*COORDINATES, "event_ts"])
+    timed = records.where("user_id is not null and event_ts is not null").withWatermark("event_ts", delay)
+    once = timed.select(*COORDINATES, "event_ts").dropDuplicates([*COORDINATES, "event_ts"])
     return once.writeStream.format("noop").option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 

@@ -61,3 +61,17 @@ def test_late_drops_are_those_behind_the_watermark(spark, scratch):
     out = streams.stream_late_drop_count(spark, scratch, slices=4, files=1)
     assert {r.delay: r.n for r in out.groupBy("delay").agg(F.sum("dropped").alias("n")).collect()} == {
         "10 minutes": 1, "1 hour": 1, "6 hours": 0, "1 day": 0, "3 days": 0}
+
+
+def test_payloads_are_not_parsed_again_for_every_delay(spark, scratch, monkeypatch):
+    plans, count = [], streams.count_late_drops
+
+    def noted(records, *rest):
+        plans.append(records._jdf.queryExecution().analyzed().toString())
+        return count(records, *rest)
+
+    monkeypatch.setattr(streams, "count_late_drops", noted)
+    write_topic(spark, scratch, [json.dumps(GOOD), json.dumps(dict(GOOD, user_id=None)), None])
+    out = streams.stream_late_drop_count(spark, scratch, ("1 hour", "1 day"), slices=1, files=1)
+    assert out.agg(F.sum("records")).first()[0] == 6
+    assert len(plans) == 2 and not any("from_json" in p for p in plans)
