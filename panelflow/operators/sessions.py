session_gap_sensitivity: look for gaps between slices of time

Symptom: session_gap_sensitivity wrote 531 MB and read 551 MB of shuffle for an event table of 0.03 GB.
Evidence: Events were ordered in buckets of a minute, so the summaries that link the buckets were nearly as large as the events, and the numbered times were joined back to all events.
Fix: Each session keeps one row, with its first and last time, for each slice as long as the smallest gap; rows are ordered in buckets of an hour and carry their session along, so nothing is joined back.
Effect: at 1 GB of input CPU 964 -> 545 s, shuffle 5.84 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 0.91 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 436 -> 243 MB; at 6 GB of input CPU 4338 -> 1880 s, shuffle 36.34 -> 9.68 GB, spill 0.00 -> 0.00 GB, read 11.92 -> 5.53 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 805 -> 470 MB; with hot keys, at 1 GB of input CPU 1035 -> 542 s, shuffle 5.69 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 1.11 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 436 -> 344 MB.

@@ -92,12 +92,11 @@ def event_gaps(usable: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     )
 
 
-def _gap_flags(times: DataFrame, gaps_seconds: dict[str, int], bucket_seconds: int) -> DataFrame:
-    d = previous_in_order(
-        times, keys=["user_id"], order=["event_ts"], carry=["event_ts"],
-        bucket=time_bucket("event_ts", bucket_seconds),
-    )
-    gap = seconds_between("event_ts", "prev_event_ts")
+def _gap_flags(
+    times: DataFrame, gaps_seconds: dict[str, int], bucket: Column, order: tuple[str, ...] = ("event_ts",), begin: str = "event_ts",
+) -> DataFrame:
+    d = previous_in_order(times, keys=["user_id"], order=list(order), carry=["event_ts"], bucket=bucket)
+    gap = seconds_between(begin, "prev_event_ts")
     for name, limit in gaps_seconds.items():
         d = d.withColumn(name, F.when(F.col("prev_event_ts").isNull() | (gap > limit), 1).otherwise(0))
     return d
@@ -106,29 +105,36 @@ def _gap_flags(times: DataFrame, gaps_seconds: dict[str, int], bucket_seconds: i
 def sessionize(usable: DataFrame, gap_seconds: int = 30 * 60, bucket_seconds: int = 60) -> DataFrame:
     """Number each user's sessions from 1; a gap strictly over the limit starts a new one."""
     times = usable.select("user_id", "event_ts").distinct()
-    d = _gap_flags(times, {"__new": gap_seconds}, bucket_seconds)
+    d = _gap_flags(times, {"__new": gap_seconds}, time_bucket("event_ts", bucket_seconds))
     d = running_sums(d, ["user_id"], ["event_ts"], {"session_no": "__new"}, time_bucket("event_ts", bucket_seconds))
     return d.select("user_id", "event_ts", F.col("session_no").cast("int").alias("session_no"))
 
 
-def session_gap_sensitivity(usable: DataFrame, gaps_minutes=(5, 10, 20, 30, 45, 60), bucket_seconds: int = 60):
-    """Inferred session counts per inactivity gap, against the stored session ids."""
-    usable = written_once(usable.select("user_id", "session_id", "event_ts").distinct(), "times")
-    times = usable.select("user_id", "event_ts").distinct()
+def session_gap_sensitivity(usable: DataFrame, gaps_minutes=(5, 10, 20, 30, 45, 60), bucket_seconds: int = 3600):
+    """Inferred session counts per inactivity gap, against the stored session ids.
+
+    Time is cut into slices as long as the smallest gap.  No session ends inside a slice,
+    so what a stored session has in a slice is one row with its first and last time.
+    """
+    width = min(gaps_minutes) * 60
+    parts = usable.groupBy("user_id", "session_id", time_bucket("event_ts", width).alias("slice")).agg(
+        F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("event_ts"))
+    parts = written_once(parts, "times").withColumn("bucket", F.floor(F.col("slice") * width / bucket_seconds))
+    # The search for gaps uses this one shuffle.  Keys are never null; as its join adds this filter on one side,
+    # it has to stand here for Spark to see that both sides are the same.
+    parts = parts.where("user_id is not null and bucket is not null").repartition("user_id", "bucket")
+    parts = parts.withColumn("begin_ts", F.min("first_ts").over(Window.partitionBy("user_id", "bucket", "slice")))
+    order = ("begin_ts", "event_ts", "session_id")
     flags = {f"__new_{g}": g * 60 for g in gaps_minutes}
-    d = _gap_flags(times, flags, bucket_seconds)
-    d = running_sums(
-        d, ["user_id"], ["event_ts"], {f"__no_{g}": f"__new_{g}" for g in gaps_minutes},
-        time_bucket("event_ts", bucket_seconds),
-    )
-    d = written_once(d.select("user_id", "event_ts", *flags, *[f"__no_{g}" for g in gaps_minutes]), "gaps")
-    inferred = d.agg(*[F.sum(f"__new_{g}").alias(f"i{g}") for g in gaps_minutes])
-    stored = (
-        usable.join(d, ["user_id", "event_ts"])
-        .groupBy("user_id", "session_id")
-        .agg(*[(F.min(f"__no_{g}") != F.max(f"__no_{g}")).alias(f"s{g}") for g in gaps_minutes])
-        .agg(F.count(F.lit(1)).alias("stored"), *[F.count_if(f"s{g}").alias(f"s{g}") for g in gaps_minutes])
-    )
+    d = _gap_flags(parts, flags, F.col("bucket"), order, "begin_ts")
+    d = written_once(d.select("user_id", "session_id", "bucket", *order[:2], *flags), "gaps")
+    d = running_sums(d, ["user_id"], list(order), {f"__no_{g}": f"__new_{g}" for g in gaps_minutes}, F.col("bucket"))
+    stored = d.groupBy("user_id", "session_id").agg(
+        *[F.sum(f"__new_{g}").alias(f"i{g}") for g in gaps_minutes],
+        *[(F.min(f"__no_{g}") != F.max(f"__no_{g}")).alias(f"s{g}") for g in gaps_minutes])
+    one = stored.agg(
+        F.count(F.lit(1)).alias("stored"), *[F.sum(f"i{g}").alias(f"i{g}") for g in gaps_minutes],
+        *[F.count_if(f"s{g}").alias(f"s{g}") for g in gaps_minutes])
     rows = [
         F.struct(
             F.lit(g).alias("gap_minutes"),
@@ -138,7 +144,6 @@ def session_gap_sensitivity(usable: DataFrame, gaps_minutes=(5, 10, 20, 30, 45,
         )
         for g in gaps_minutes
     ]
-    one = inferred.withColumn("__k", F.lit(1)).join(stored.withColumn("__k", F.lit(1)), "__k")
     return one.select(F.inline(F.array(*rows)))
 
 
