restore_lost_events: parse the topic once and read all events once less

Symptom: restore_lost_events read 1,263,647 rows for 220,416 stored events and topic records.
Evidence: The search for lost events, the search for the buckets to rewrite and the merge each read both tables again, and each time parsed all payloads.
Fix: The parsed topic is written once and read back; a new table in buckets is written as a whole, without first looking for the buckets that its rows fall into.
Effect: at 1 GB of input CPU 976 -> 893 s, shuffle 5.44 -> 5.45 GB, spill 0.00 -> 0.00 GB, read 4.31 -> 3.91 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4164 -> 2888 s, shuffle 32.62 -> 32.69 GB, spill 0.83 -> 0.83 GB, read 25.58 -> 23.31 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 1242 -> 1242 MB; with hot keys, at 1 GB of input CPU 994 -> 756 s, shuffle 5.53 -> 5.55 GB, spill 0.00 -> 0.00 GB, read 4.32 -> 3.92 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -70,8 +70,13 @@ def upsert(rows: DataFrame, path: str, keys: list[str], merge: Callable[[DataFra
     which saves a second shuffle of all rows.
     """
     spark = rows.sparkSession
-    buckets = bucket_count(spark, path) or buckets
-    touched = [r[0] for r in rows.select(bucket_of(keys, buckets)).distinct().collect()]
+    known = bucket_count(spark, path)
+    buckets = known or buckets
+    if known or rows.isEmpty():
+        touched = [r[0] for r in rows.select(bucket_of(keys, buckets)).distinct().collect()]
+    else:
+        # A new table is written as a whole, so nobody needs to know which buckets the rows fall into.
+        touched = range(buckets)
     stored = read_buckets(spark, path, rows.schema, touched)
     together = stored.unionByName(rows)
     if keeps_deal:

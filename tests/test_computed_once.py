@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from panelflow.operators import models
 from panelflow.operators.upkeep import clean_events, merge_events
+from panelflow.plans import tables
+from panelflow.plans.state import merge_into_event_table
 from panelflow.sources.buckets import DEALT_BY
 from panelflow.streaming.replays import joined_ranges
 from tests.helpers import event, events_df
@@ -43,6 +45,34 @@ def test_reader_segments_compute_their_reads_once(spark):
     assert models.reader_segments(reads, k=2).count() == 7 and count.value == 70
 
 
+def counted_events(spark, source, rows):
+    """The events with their source, and a count of how many of them were computed."""
+    count = spark.sparkContext.accumulator(0)
+
+    def noted(user):
+        count.add(1)
+        return user
+
+    return events_df(spark, rows).withColumns({"user_id": F.udf(noted).asNondeterministic()("user_id"), "source": F.lit(source)}), count
+
+
+def test_restoring_lost_events_parses_the_topic_once(spark, monkeypatch):
+    scroll = event(event_type="scroll", timestamp="2026-02-01T00:00:00", scroll_ratio=0.95, duration=60)
+    # Made-up records: one comes twice, one has no session and one no type.
+    records, count = counted_events(spark, "messages", [scroll, scroll, event(session_id=None), event(session_id="b")])
+    monkeypatch.setattr(tables, "topic_events", lambda *_: records)
+    monkeypatch.setattr(tables, "stored_events", lambda *_: events_df(spark, [event(event_type="enter")]).withColumn("source", F.lit("log")))
+    restored = tables.restore_lost_events(spark, "").collect()
+    assert [(r.session_id, r.event_type, r.timestamp) for r in restored] == [("a", "complete", "2026-02-01T00:01:00")]
+    assert count.value == 4
+
+
+def test_a_new_table_is_written_without_a_search_for_its_buckets(spark, scratch):
+    rows, count = counted_events(spark, "log", [event(session_id=f"s{i}", event_type="enter") for i in range(800)])
+    assert merge_into_event_table(spark, f"{scratch}/new", rows).count() == 800
+    assert count.value < 1500
+
+
 def test_merging_rows_dealt_by_bucket_needs_no_second_shuffle(spark):
     rows = events_df(spark, [event(event_type="enter")] * 2).withColumns({"source": F.lit("log"), "bucket": F.lit(1), "part": F.lit(2)})
     merged = merge_events(rows.repartition(*DEALT_BY), dealt_by=DEALT_BY)
